@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.plans import export, files
+from ordertrail.plans import export, files, topics
 
-_MODULES = (files, export)
+_MODULES = (files, export, topics)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
