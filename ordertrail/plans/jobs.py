@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.plans import export, files, topics
+from ordertrail.plans import export, files, reports, topics
 
-_MODULES = (files, export, topics)
+_MODULES = (files, export, topics, reports)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
