@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.plans import export, files, reports, topics
+from ordertrail.plans import export, files, reports, streams, topics
 
-_MODULES = (files, export, topics, reports)
+_MODULES = (files, export, topics, reports, streams)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
