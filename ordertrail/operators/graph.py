@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from ordertrail.session import shared_dir
 
+# Largest number of pages whose score vector is broadcast to every task
+# (about 100 bytes a page); larger graphs shuffle the vector instead.
+BROADCAST_PAGES = 1_000_000
 
-def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
-                max_iterations: int = 400, check_every: int = 10) -> DataFrame:
+
+def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
+                max_iterations: int = 400, check_every: int = 10,
+                broadcast_pages: int = BROADCAST_PAGES) -> DataFrame:
     """Stationary distribution of a random surfer: ``pid, score`` summing to 1.
 
     ``edges`` holds ``src, dst, weight``.  With probability ``damping`` the
@@ -19,33 +24,49 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
 
     With uniform jumps from both the teleport and the dead ends, the
     distribution is the normalised solution of ``x = d * P' x + (1 - d) / N``,
-    where ``P'`` keeps only real out-edges.  That iteration needs no global
-    sum per step: each step is a join of the edges with the current vector
-    and an aggregation by target page.  Every ``check_every`` steps the
-    vector is checkpointed (cutting the lineage) and its L1 change measured.
+    where ``P'`` keeps only real out-edges, so no global sum is needed per
+    step.  A step joins the edge probabilities (partitioned by source once)
+    with the current vector and aggregates by target page; pages without
+    incoming flow enter the same aggregation as zero rows.  The vector is
+    broadcast when the page count is at most ``broadcast_pages``.  Each step's
+    vector is cached, which keeps the next step's plan flat; every
+    ``check_every`` steps it is checkpointed instead, cutting the lineage,
+    and its L1 change over those steps is measured.
     """
     shared_dir(edges.sparkSession)
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    probs = edges.join(out, "src").select(
-        "src", "dst", (F.col("weight").cast("double") / F.col("_out")).alias("p")).checkpoint(eager=True)
+    probs = (edges.join(out, "src")
+             .select("src", "dst", (F.col("weight").cast("double") / F.col("_out")).alias("p"))
+             .repartition("src").checkpoint(eager=True))
     pages = (edges.select(F.col("src").alias("pid")).union(edges.select(F.col("dst").alias("pid")))
              .distinct().checkpoint(eager=True))
     n = pages.count()
     if n == 0:
         return pages.select("pid", F.lit(None).cast("double").alias("score"))
     jump = (1.0 - damping) / n
-    x = pages.select("pid", F.lit(1.0 / n).alias("x"))
+    zeros = pages.select(F.col("pid").alias("dst"), F.lit(0.0).alias("_c"))
+    x = pages.select("pid", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
+    checked, pending = x, []
     for step in range(1, max_iterations + 1):
         previous = x
-        flow = probs.join(x.withColumnRenamed("pid", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("p") * F.col("x")).alias("_in"))
-        x = pages.join(flow.withColumnRenamed("dst", "pid"), "pid", "left").select(
-            "pid", (F.lit(jump) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x"))
+        vector = x.withColumnRenamed("pid", "src")
+        if n <= broadcast_pages:
+            vector = F.broadcast(vector)
+        flow = probs.join(vector, "src").select("dst", (F.col("p") * F.col("x")).alias("_c"))
+        x = flow.unionByName(zeros).groupBy("dst").agg(
+            (F.lit(jump) + F.lit(damping) * F.sum("_c")).alias("x")).withColumnRenamed("dst", "pid")
         if step % check_every == 0 or step == max_iterations:
             x = x.checkpoint(eager=True)
-            change = x.join(previous.withColumnRenamed("x", "_old"), "pid").agg(
+            change = x.join(checked.withColumnRenamed("x", "_old"), "pid").agg(
                 F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0]
-            if change is not None and change < tolerance:
+            for cached in pending:
+                cached.unpersist()
+            pending, checked = [], x
+            if change is not None and change < tolerance * check_every:
                 break
+        else:
+            x = x.persist()
+            x.count()
+            pending.append(x)
     total = x.agg(F.sum("x")).first()[0]
     return x.select("pid", (F.col("x") / F.lit(total)).alias("score"))
