@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordertrail.functions import DECIMAL_SUM, is_decimal, parse_decimal, valid_timestamp, yyyy_mm_dd
 from ordertrail.operators.graph import surfer_rank
 from ordertrail.operators.metrics import net_amounts
-from ordertrail.operators.ordering import carry_forward, previous_in_order
+from ordertrail.operators.ordering import previous_in_order
+from ordertrail.operators.sessions import sessions
 from ordertrail.operators.parse import LAYOUTS, data_lines, with_fields
 from ordertrail.plans.files import clicks, orders, users
 from ordertrail.sources import read_lines, read_table
@@ -146,21 +147,12 @@ def _timed_clicks(spark: SparkSession, root: str) -> DataFrame:
 def click_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's clicks split into sessions at gaps of more than ``gap_seconds``.
 
-    The previous click and the running session start are found per user and
-    hour, with the hour-to-hour hand-over done on a small summary, so one
-    very active user is spread over many tasks.
+    Built from per-user, per-slot aggregates (see ``operators.sessions``), so
+    one very active user is spread over many tasks.
     """
     c = _timed_clicks(spark, root)
-    order = ["ts", "file", "line_no"]
-    hour = F.date_trunc("hour", "ts")
-    prev = previous_in_order(c, ["uid"], order, hour, ["ts"])
-    gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_ts").isNull() | (gap > gap_seconds * 1_000_000), F.col("ts")))
-    tagged = carry_forward(starts, ["uid"], order, hour, "_start", "start")
-    return tagged.groupBy("uid", "start").agg(
-        F.max("ts").alias("end"), F.count(F.lit(1)).alias("clicks"),
-        F.countDistinct("pid").alias("pages"))
+    s = sessions(c, "uid", "ts", gap_seconds, item="pid")
+    return s.select("uid", "start", "end", F.col("events").alias("clicks"), F.col("items").alias("pages"))
 
 
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
