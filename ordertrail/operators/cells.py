@@ -53,17 +53,22 @@ def incomplete_rows(cells: DataFrame, qualifiers: Sequence[str] = QUALIFIERS,
     ).where(F.col("present") < len(qualifiers))
 
 
-def load_cells(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def load_cells(existing: DataFrame, incoming: DataFrame, range_partitions: int | None = None) -> DataFrame:
     """Merge a bulk load into a table: ``row_key, family, qualifier, value``.
 
     Incoming cells are written after every existing one, so they win; keys
     only in ``existing`` keep their newest version.  One aggregation over the
-    union does both the version pick and the merge.
+    union does both the version pick and the merge.  With
+    ``range_partitions`` the union is range partitioned by row key first;
+    the aggregation keeps that layout, so the result can be written as
+    key-sorted files without another shuffle.
     """
     old = existing.select(*CELL_KEY, "value", F.lit(0).alias("_batch"), "ts")
     new = incoming.select(*CELL_KEY, "value", F.lit(1).alias("_batch"),
                           F.lit(None).cast("timestamp").alias("ts"))
     both = old.unionByName(new)
+    if range_partitions:
+        both = both.repartitionByRange(range_partitions, "row_key")
     return both.groupBy(*CELL_KEY).agg(
         F.max_by("value", F.struct("_batch", "ts")).alias("value"))
 
@@ -96,16 +101,20 @@ def assign_regions(cells: DataFrame, splits: Sequence[str]) -> DataFrame:
 
 
 def write_sorted_cells(cells: DataFrame, path: str, splits: Sequence[str] | None = None,
-                       partitions: int | None = None) -> None:
+                       partitions: int | None = None, partitioned: bool = False) -> None:
     """Write cells as files sorted by key, with non-overlapping key ranges.
 
     Cells are range partitioned on ``row_key`` (all cells of a row stay
-    together) and sorted within each partition.  With ``splits`` the files
+    together; ``partitioned`` says the input already is) and sorted within
+    each partition.  With ``splits`` the files
     go to one folder per key range (``region=<n>``).  The write fails if
     ``path`` exists, so a table is never overwritten in place.
     """
-    n = partitions or cells.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = cells.repartitionByRange(int(n), "row_key")
+    if partitioned:
+        ranged = cells
+    else:
+        n = partitions or cells.sparkSession.conf.get("spark.sql.shuffle.partitions")
+        ranged = cells.repartitionByRange(int(n), "row_key")
     if splits:
         ranged = assign_regions(ranged, splits)
         ranged.sortWithinPartitions("region", *CELL_KEY).write.mode("errorifexists") \

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions import DECIMAL_SUM
 from ordertrail.operators.cells import (
-    assign_regions,
     incomplete_rows,
     latest_versions,
     load_cells,
@@ -100,8 +99,9 @@ def cells_by_key_range(spark: SparkSession, root: str,
 def user_order_cell_load(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Bulk-load a fresh export into the existing table, written to a new location."""
     target = path or run_dir(spark, "user_order_cell_load")
-    merged = load_cells(read_cells(spark, root), export_cells(spark, root))
-    write_sorted_cells(merged, target)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    merged = load_cells(read_cells(spark, root), export_cells(spark, root), range_partitions=partitions)
+    write_sorted_cells(merged, target, partitioned=True)
     return spark.read.parquet(target)
 
 
@@ -126,7 +126,14 @@ def cell_rows_incomplete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_per_age_and_sex(spark: SparkSession, root: str) -> DataFrame:
-    """Net spend per (age, sex) text pair over the joined users and orders."""
-    valid = net_amounts(user_order_join(spark, root))
-    return valid.groupBy("age", "sex").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(DECIMAL_SUM).alias("amount"))
+    """Net spend per (age, sex) text pair over the joined users and orders.
+
+    Orders are summed per uid before the join, so the join sees one row per
+    buyer; a user with several lines adds that buyer's totals once per line,
+    exactly as the row-level join would.
+    """
+    valid = net_amounts(orders(spark, root))
+    per_uid = valid.groupBy("uid").agg(F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount"))
+    joined = users(spark, root).select("uid", "age", "sex").join(per_uid, "uid")
+    return joined.groupBy("age", "sex").agg(
+        F.sum("_n").cast("long").alias("orders"), F.sum("_amount").cast(DECIMAL_SUM).alias("amount"))
