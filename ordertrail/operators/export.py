@@ -75,15 +75,19 @@ def number_user_orders(joined: DataFrame) -> DataFrame:
 
 
 def to_cells(rows: DataFrame, key: str = "row_key", family: str = FAMILY,
-             columns: Sequence[str] = QUALIFIERS) -> DataFrame:
+             columns: Sequence[str] = QUALIFIERS, binary: bool = False) -> DataFrame:
     """One cell per row and column: ``row_key, family, qualifier, value``.
 
     Cells of a row come out in qualifier order, so rows sorted by key give
-    cells sorted by key, family and qualifier.
+    cells sorted by key, family and qualifier.  With ``binary`` every part is
+    UTF-8 bytes, as wide-column stores keep them.
     """
     cells = rows.select(key, *columns).unpivot(key, list(columns), "qualifier", "value")
-    return cells.select(F.col(key).alias("row_key"), F.lit(family).alias("family"),
-                        "qualifier", "value")
+    out = cells.select(F.col(key).alias("row_key"), F.lit(family).alias("family"),
+                       "qualifier", "value")
+    if binary:
+        out = out.select(*[F.encode(c, "UTF-8").alias(c) for c in out.columns])
+    return out
 
 
 def preview(indexed: DataFrame, n: int = 10, idx: str = "idx") -> DataFrame:

@@ -28,6 +28,11 @@ def spend_per_age(with_age: DataFrame) -> DataFrame:
     return with_age.groupBy("age").agg(F.sum("amount").cast(DECIMAL_SUM).alias("amount"))
 
 
+def lookup_by_key(df: DataFrame, column: str, key: str) -> DataFrame:
+    """Rows whose ``column`` equals ``key`` exactly; the value is a literal, never SQL text."""
+    return df.where(F.col(column) == F.lit(key))
+
+
 def metric_rows(df: DataFrame, prefix: str, key: str, value: str) -> DataFrame:
     """Rows of the counter table: ``result_key = prefix+key``, ``result_value`` as text."""
     return df.select(

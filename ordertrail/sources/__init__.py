@@ -11,6 +11,7 @@ from ordertrail.sources.tables import (
     read_user_dim,
 )
 from ordertrail.sources.text import scan_delimited, scan_lines
+from ordertrail.sources.views import sql_over_views
 
 __all__ = [
     "TOPIC_SCHEMA",
@@ -23,4 +24,5 @@ __all__ = [
     "read_user_dim",
     "scan_delimited",
     "scan_lines",
+    "sql_over_views",
 ]

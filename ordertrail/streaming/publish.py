@@ -50,3 +50,12 @@ def with_waves(records: DataFrame, waves: int) -> DataFrame:
 def append_wave(staged: DataFrame, wave: int, path: str) -> None:
     """Append one wave of staged records to a stream's source folder."""
     write_topic(staged.where(F.col("wave") == wave).select(*TOPIC_COLUMNS), path, mode="append")
+
+
+def publish_to_kafka(messages: DataFrame, servers: str, topic: str, **options: str) -> None:
+    """Write ``key, value`` messages to a Kafka topic (needs the Kafka connector)."""
+    writer = (messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
+              .write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic))
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
