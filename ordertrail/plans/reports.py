@@ -168,3 +168,46 @@ def page_transitions(spark: SparkSession, root: str) -> DataFrame:
 def page_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     """Pages ranked by a random surfer following users' page-to-page moves."""
     return surfer_rank(page_transitions(spark, root))
+
+
+def page_click_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: clicks in the click files against distinct records in the click topic.
+
+    Publishing sends every good click line to the topic, so a page whose
+    counts differ shows lines lost or added between the files and the
+    counters.  One row per page seen on either side, with the difference
+    ``topic_clicks - file_clicks``.
+    """
+    from ordertrail.plans.files import page_click_counts
+    from ordertrail.plans.topics import page_click_counts_messages
+
+    f = page_click_counts(spark, root).withColumnRenamed("clicks", "file_clicks")
+    t = page_click_counts_messages(spark, root).withColumnRenamed("clicks", "topic_clicks")
+    both = f.join(t, "pid", "full").select(
+        "pid", F.coalesce("file_clicks", F.lit(0)).alias("file_clicks"),
+        F.coalesce("topic_clicks", F.lit(0)).alias("topic_clicks"))
+    return both.withColumn("difference", F.col("topic_clicks") - F.col("file_clicks"))
+
+
+def buyer_spend_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per buyer: orders and net spend in the order files against the order topic.
+
+    File orders are good non-header lines with decimal price and discount,
+    credited to field 1; topic orders are distinct records with a parseable
+    value, credited to the record key.  One row per non-empty uid seen on
+    either side.
+    """
+    from ordertrail.plans.topics import order_amounts_from_messages
+
+    f = net_amounts(orders(spark, root)).groupBy("uid").agg(
+        F.count(F.lit(1)).alias("file_orders"), F.sum("amount").alias("file_amount"))
+    t = order_amounts_from_messages(spark, root).groupBy("uid").agg(
+        F.count(F.lit(1)).alias("topic_orders"), F.sum("amount").alias("topic_amount"))
+    both = f.join(t, "uid", "full").where(F.col("uid").isNotNull() & (F.col("uid") != ""))
+    return both.select(
+        "uid",
+        F.coalesce("file_orders", F.lit(0)).alias("file_orders"),
+        F.coalesce("file_amount", F.lit(0)).cast(DECIMAL_SUM).alias("file_amount"),
+        F.coalesce("topic_orders", F.lit(0)).alias("topic_orders"),
+        F.coalesce("topic_amount", F.lit(0)).cast(DECIMAL_SUM).alias("topic_amount"),
+    ).withColumn("amount_difference", (F.col("topic_amount") - F.col("file_amount")).cast(DECIMAL_SUM))
