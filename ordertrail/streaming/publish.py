@@ -2,9 +2,10 @@
 
 Messages from files get message-log positions: each source file is one log
 partition and a line's number is its offset, so the lines of a file keep
-their order within a partition.  Stored topics are written with whole log
-partitions per file, so a stream reading a bounded number of files per
-micro-batch still sees each partition's records in offset order.
+their order within a partition.  Stored topics are range partitioned by
+position, so a large log partition is written by many tasks as files of
+consecutive offsets; the counters do not depend on the order in which a
+stream picks those files up.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def with_log_positions(messages: DataFrame, topic: str) -> DataFrame:
 
 
 def write_topic(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store log records as Parquet with every log partition inside a single file."""
-    records.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset") \
-        .write.mode(mode).parquet(path)
+    """Store log records as Parquet files of consecutive positions, sorted by position."""
+    records.repartitionByRange("topic", "partition", "offset") \
+        .sortWithinPartitions("topic", "partition", "offset").write.mode(mode).parquet(path)
 
 
 def with_waves(records: DataFrame, waves: int) -> DataFrame:
