@@ -35,7 +35,7 @@ def merge_summary(segment: Segment, k: int):
     """Merge function for ``Segment.apply``: add, then prune to at most ``k`` page counters."""
 
     def merge(current: DataFrame, delta: DataFrame) -> DataFrame:
-        added = segment.add(current, delta).persist()
+        added = segment.add(current, delta)
         pages = added.where(F.col("kind") == PAGE)
         top = pages.orderBy(F.desc("total")).limit(k + 1).collect()
         if len(top) <= k:
