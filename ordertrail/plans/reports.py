@@ -10,7 +10,7 @@ from ordertrail.operators.graph import surfer_rank
 from ordertrail.operators.metrics import net_amounts
 from ordertrail.operators.ordering import previous_in_order
 from ordertrail.operators.sessions import sessions
-from ordertrail.operators.parse import LAYOUTS, data_lines, with_fields
+from ordertrail.operators.parse import LAYOUTS, data_lines
 from ordertrail.plans.files import clicks, orders, users
 from ordertrail.sources import read_lines, read_table
 

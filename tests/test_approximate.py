@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ordertrail.plans import reports, streams, topics
