@@ -18,3 +18,15 @@ def job(name: str) -> Callable[[SparkSession, str], DataFrame]:
         if callable(fn):
             return fn
     raise KeyError(name)
+
+
+def names() -> list[str]:
+    """Names of all jobs."""
+    out = []
+    for module in _MODULES:
+        for name in dir(module):
+            fn = getattr(module, name)
+            if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_") \
+                    and fn.__code__.co_varnames[:2] == ("spark", "root"):
+                out.append(name)
+    return sorted(out)
