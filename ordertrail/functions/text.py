@@ -39,7 +39,8 @@ def fields(line: Column | str) -> Column:
 
 def field_count(parts: Column | str) -> Column:
     """Number of fields of a ``fields`` array (0 for a NULL line)."""
-    return F.coalesce(F.size(_col(parts)), F.lit(0)).cast("int")
+    c = _col(parts)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c)).cast("int")
 
 
 def field(parts: Column | str, position: int) -> Column:
