@@ -70,7 +70,10 @@ def test_totals_accumulate_over_batches(spark, golden, tmp_path):
     clicks = with_log_positions(click_messages(parse_clicks(read_lines(spark, golden, "click_lines"))), "t_click")
     table = CounterTable(spark, str(tmp_path / "counters"))
     table.open(spark.createDataFrame([], "result_key string, result_value string"))
-    dim = lambda: spark.read.parquet(f"{golden}/user_dim.parquet")
+
+    def dim():
+        return spark.read.parquet(f"{golden}/user_dim.parquet")
+
     click_sink, spend_sink = table.click_sink(), table.spend_sink(dim)
     # Batch 1: the first two order lines and the first three click lines.
     spend_sink(orders.where(F.col("offset") <= 2), 0)
