@@ -13,6 +13,7 @@ from ordertrail.operators.parse import parse_clicks, parse_orders
 from ordertrail.sources import read_lines
 from tests.tables import EMPTY_CELLS, lines_table, topic_table, write_tables
 
+# Made-up users, orders, clicks and dimension rows for the test.
 USERS = ["1,25,01,2016-01-10,5.97", "2,30,02,2016-02-01,6.30",
          "10,25,01,2015-12-05,4.50", "3,40,02,2016-03-15,5.00"]
 ORDERS = ["uid,buy_time,price,qty,cate_id,discount",
