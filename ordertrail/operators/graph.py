@@ -44,11 +44,26 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     if n == 0:
         return pages.select("pid", F.lit(None).cast("double").alias("score"))
     jump = (1.0 - damping) / n
+    spark = edges.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Each step is a join against a small vector and a combinable sum, which
+    # adaptive re-planning cannot improve but slows down; the caller's
+    # setting is restored afterwards.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        x = _iterate(probs, pages, n, jump, damping, tolerance, max_iterations, check_every, broadcast_pages)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("pid", (F.col("x") / F.lit(total)).alias("score"))
+
+
+def _iterate(probs: DataFrame, pages: DataFrame, n: int, jump: float, damping: float, tolerance: float,
+             max_iterations: int, check_every: int, broadcast_pages: int) -> DataFrame:
     zeros = pages.select(F.col("pid").alias("dst"), F.lit(0.0).alias("_c"))
     x = pages.select("pid", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
     checked, pending = x, []
     for step in range(1, max_iterations + 1):
-        previous = x
         vector = x.withColumnRenamed("pid", "src")
         if n <= broadcast_pages:
             vector = F.broadcast(vector)
@@ -68,5 +83,4 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
             x = x.persist()
             x.count()
             pending.append(x)
-    total = x.agg(F.sum("x")).first()[0]
-    return x.select("pid", (F.col("x") / F.lit(total)).alias("score"))
+    return x
