@@ -101,12 +101,13 @@ def assign_regions(cells: DataFrame, splits: Sequence[str]) -> DataFrame:
 
 
 def write_sorted_cells(cells: DataFrame, path: str, splits: Sequence[str] | None = None,
-                       partitions: int | None = None, partitioned: bool = False) -> None:
+                       partitions: int | None = None, partitioned: bool = False,
+                       presorted: bool = False) -> None:
     """Write cells as files sorted by key, with non-overlapping key ranges.
 
     Cells are range partitioned on ``row_key`` (all cells of a row stay
     together; ``partitioned`` says the input already is) and sorted within
-    each partition.  With ``splits`` the files
+    each partition (``presorted`` says the partitions already are sorted).  With ``splits`` the files
     go to one folder per key range (``region=<n>``).  The write fails if
     ``path`` exists, so a table is never overwritten in place.
     """
@@ -120,4 +121,37 @@ def write_sorted_cells(cells: DataFrame, path: str, splits: Sequence[str] | None
         ranged.sortWithinPartitions("region", *CELL_KEY).write.mode("errorifexists") \
             .partitionBy("region").parquet(path)
     else:
-        ranged.sortWithinPartitions(*CELL_KEY).write.mode("errorifexists").parquet(path)
+        ordered = ranged if presorted else ranged.sortWithinPartitions(*CELL_KEY)
+        ordered.write.mode("errorifexists").parquet(path)
+
+
+class CellTable:
+    """A wide-column table kept as complete, key-sorted versions below ``path``.
+
+    ``replace`` writes a new version to a folder of its own and then makes it
+    current, so an export or a bulk load replaces the table's contents while
+    earlier versions stay readable and nothing is overwritten.
+    """
+
+    def __init__(self, spark, path: str):
+        from ordertrail.sources.versions import VersionLog
+
+        self.spark = spark
+        self.log = VersionLog(spark, path)
+
+    def current(self) -> DataFrame:
+        """The current version's cells."""
+        return self.spark.read.parquet(self.log.location())
+
+    def location(self) -> str:
+        """Folder of the current version."""
+        return self.log.location()
+
+    def replace(self, cells: DataFrame, partitioned: bool = False, presorted: bool = False) -> DataFrame:
+        """Write ``cells`` as the table's next version and return it."""
+        latest = self.log.latest()
+        version = 0 if latest is None else latest[0] + 1
+        folder = self.log.new_folder(version)
+        write_sorted_cells(cells, f"{self.log.path}/{folder}", partitioned=partitioned, presorted=presorted)
+        self.log.commit(version, folder)
+        return self.current()

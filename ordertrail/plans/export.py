@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions import DECIMAL_SUM
 from ordertrail.operators.cells import (
+    CellTable,
     incomplete_rows,
     latest_versions,
     load_cells,
@@ -76,14 +77,14 @@ def export_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_order_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Write the export as key-sorted cell files at a new ``path`` and read the table back.
+    """Export into the wide-column table at ``path``, replacing its previous export.
 
-    The write fails rather than replace an existing path; the returned
-    DataFrame is the newly loaded table.
+    The cells are written as key-sorted files with disjoint key ranges into
+    a new version folder of the table, which then becomes current; no file
+    is ever overwritten.  Returns the table as now loaded.
     """
-    target = path or run_dir(spark, "user_order_export")
-    export_cells(spark, root).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    table = CellTable(spark, path or run_dir(spark, "user_order_export"))
+    return table.replace(export_cells(spark, root), partitioned=True, presorted=True)
 
 
 def cells_by_key_range(spark: SparkSession, root: str,
@@ -97,12 +98,11 @@ def cells_by_key_range(spark: SparkSession, root: str,
 
 
 def user_order_cell_load(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Bulk-load a fresh export into the existing table, written to a new location."""
-    target = path or run_dir(spark, "user_order_cell_load")
+    """Bulk-load a fresh export into the existing table; the merge is written as a new version."""
+    table = CellTable(spark, path or run_dir(spark, "user_order_cell_load"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     merged = load_cells(read_cells(spark, root), export_cells(spark, root), range_partitions=partitions)
-    write_sorted_cells(merged, target, partitioned=True)
-    return spark.read.parquet(target)
+    return table.replace(merged, partitioned=True)
 
 
 def user_order_put_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -71,20 +71,27 @@ def test_scan_lines_numbers_lines_per_file(spark, tmp_path):
 
 
 def test_export_files_are_sorted_and_disjoint(spark, sf001, tmp_path):
+    from ordertrail.operators.cells import CellTable
+
     path = str(tmp_path / "export")
-    export.user_order_export(spark, sf001, path=path)
+    first = export.user_order_export(spark, sf001, path=path)
+    version = CellTable(spark, path).location()
     ranges = []
-    for name in sorted(os.listdir(path)):
+    for name in sorted(os.listdir(version)):
         if not name.endswith(".parquet"):
             continue
         keys = [(r.row_key, r.family, r.qualifier)
-                for r in spark.read.parquet(os.path.join(path, name)).collect()]
+                for r in spark.read.parquet(os.path.join(version, name)).collect()]
         assert keys == sorted(keys, key=lambda k: tuple(x.encode() for x in k))
         ranges.append((keys[0][0].encode(), keys[-1][0].encode()))
     ranges.sort()
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
-    with pytest.raises(Exception):
-        export.user_order_export(spark, sf001, path=path)
+    # A second export replaces the table's contents in a new version; the
+    # earlier version is left as it was.
+    count = first.count()
+    export.user_order_export(spark, sf001, path=path)
+    assert CellTable(spark, path).location() != version
+    assert spark.read.parquet(version).count() == count
 
 
 def test_pivot_restores_joined_rows(spark, sf001, tmp_path):
