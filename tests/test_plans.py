@@ -34,3 +34,35 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<value:string,topic:string,partition:int,offset:bigint>" in plan
     plan = _plan(files.net_spend_per_age(spark, sf001))
     assert "user_dim" in plan and "ReadSchema: struct<uid:string,age:int>" in plan
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    """For every single-partition exchange, the operator directly below it."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for below in lines[i + 1:]:
+            if len(below) - len(below.lstrip(" :+-")) > depth:
+                found.append(below.strip(" :+-*()0123456789"))
+                break
+    return found
+
+
+REDUCED = ("HashAggregate", "SortAggregate", "ObjectHashAggregate", "TakeOrderedAndProject", "LocalLimit")
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS + [export.user_order_row_keys, files.top_pages, topics.top_spenders,
+                                             files.age_spend_share, export.user_order_preview],
+                         ids=lambda j: j.__name__)
+def test_only_reduced_rows_meet_in_one_partition(spark, sf001, job):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().treeString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    for below in _single_partition_inputs(plan):
+        assert below.startswith(REDUCED), below
