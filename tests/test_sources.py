@@ -32,3 +32,21 @@ def test_binary_cells(spark):
     cells = to_cells(rows, columns=["age", "uid"], binary=True).collect()
     assert [bytes(c.value) for c in cells] == [b"1", "é".encode()]
     assert bytes(cells[0].family) == b"cf1"
+
+
+def test_ingest_then_parse(spark, tmp_path):
+    from ordertrail.plans import files
+    from ordertrail.plans.ingest import ingest_text_files
+
+    users, orders = tmp_path / "t_user", tmp_path / "t_order"
+    users.mkdir()
+    orders.mkdir()
+    # Made-up user and order files.
+    (users / "part-0.csv").write_text("1,25,01,2016-01-10,5.97\n2,30,02,2016-02-01,6.30\n")
+    (orders / "part-0.csv").write_text("uid,buy_time,price,qty,cate_id,discount\n2,2016-08-04,20.00,1,7,5.00\n")
+    (orders / "part-1.csv").write_text("uid,buy_time,price,qty,cate_id,discount\n1,2016-08-03,10.50,3,22,0.50\n")
+    root = str(tmp_path / "tables")
+    ingest_text_files(spark, {"user_lines": str(users), "order_lines": str(orders)}, root)
+    parsed = sorted((r.uid, r.price, r.line_no) for r in files.order_lines_parsed(spark, root).collect())
+    assert parsed == [("1", "10.50", 1), ("2", "20.00", 1)]
+    assert files.user_lines_parsed(spark, root).count() == 2
