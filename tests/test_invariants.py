@@ -116,3 +116,25 @@ def test_age_totals_add_up(spark, sf001):
     per_user = topics.net_spend_per_user(spark, sf001).agg(F.sum("amount")).first()[0]
     by_record = topics.order_amounts_from_messages(spark, sf001).agg(F.sum("amount")).first()[0]
     assert per_user == by_record
+
+
+def test_region_files_sorted_and_disjoint(spark, sf001, tmp_path):
+    path = str(tmp_path / "regions")
+    export.cells_by_key_range(spark, sf001, splits=["2", "5", "8"], path=path)
+    ranges = []
+    for region_dir in sorted(os.listdir(path)):
+        if not region_dir.startswith("region="):
+            continue
+        region = int(region_dir.split("=")[1])
+        bounds = ["2", "5", "8"]
+        for name in sorted(os.listdir(os.path.join(path, region_dir))):
+            if not name.endswith(".parquet"):
+                continue
+            keys = [(r.row_key, r.family, r.qualifier)
+                    for r in spark.read.parquet(os.path.join(path, region_dir, name)).collect()]
+            assert keys == sorted(keys, key=lambda k: tuple(x.encode() for x in k))
+            assert all(sum(k[0] >= b for b in bounds) == region for k in keys)
+            ranges.append(((keys[0][0].encode(), keys[0][2]), (keys[-1][0].encode(), keys[-1][2])))
+    ranges.sort()
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
