@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.llm import bpe, curve_shards, line_dedup, main_text, nearest, url_rules
+from ordertrail.llm import (
+    bpe,
+    curve_shards,
+    line_dedup,
+    main_text,
+    nearest,
+    repeated_spans,
+    shingle_join,
+    url_rules,
+)
 from ordertrail.session import table_path
 
 URL_RULES = (
@@ -64,3 +73,16 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     pages = _read(spark, folder, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by at least 90 % common three-word shingles, with their component."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return shingle_join.link_documents(docs, size=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def spans_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 35 words that occur more than once."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return repeated_spans.cut_repeated_spans(docs, length=35).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
