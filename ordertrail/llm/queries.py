@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ordertrail.llm import (
     bpe,
     curve_shards,
+    decontaminate,
     line_dedup,
     main_text,
     nearest,
     repeated_spans,
     shingle_join,
+    toxicity,
     url_rules,
 )
 from ordertrail.session import table_path
@@ -86,3 +88,18 @@ def spans_cut(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return repeated_spans.cut_repeated_spans(docs, length=35).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document; a third of the ids is held out of learning."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.train(docs, _read(spark, folder, "labels"), usable=~held_out)
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return decontaminate.find_passages(docs, _read(spark, folder, "benchmark")).select("doc_id", "item_id", "n_equal")

@@ -259,3 +259,16 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     smallest = written(joined.where("_set is not null").groupBy("_set").agg(F.min("doc_id").alias("component_id")), "smallest")
     return (joined.join(smallest.withColumnRenamed("_set", "_part"), F.col("_set") == F.col("_part"), "left")
             .select(*light, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest ``doc_id`` of every group of linked ones.
+
+    Groups are those of ``link_documents``.  Repeated rows leave one; rows
+    without ``doc_id`` cannot be told apart and all stay.
+    """
+    row = F.xxhash64(F.coalesce("text", F.lit("")))
+    linked = link_documents(docs.select("doc_id", "text", row.alias("row")), size, percent)
+    chosen = linked.where("doc_id = component_id").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
+    with_id = docs.where("doc_id is not null").join(chosen, (F.col("doc_id") == F.col("_id")) & (row == F.col("_row")), "left_semi")
+    return with_id.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
