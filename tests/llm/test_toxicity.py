@@ -17,7 +17,7 @@ def test_held_out_texts_are_told_apart(spark):
             own[i % 50] = ("grumzig" if i % 2 else "blorfen") + str(i % 7)
         texts[i] = " ".join(own)
     docs = spark.createDataFrame(rows([*texts.items(), (5000, None), (5001, ""), (None, "x")]), DOCS).withColumn("score", F.lit("old"))
-    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 900, 2)] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(900) if i % 8 < 4] + [(None, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels, usable=F.col("doc_id") % 5 != 0)
     scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
     assert len(scores) == 903 and all(0 <= s <= 1 for s in scores.values())
