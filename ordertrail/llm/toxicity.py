@@ -80,9 +80,9 @@ def fit_non_negative(examples: np.ndarray, unlabelled: np.ndarray, prior: float,
     weights[-1] = -2.0
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
-    gradient = lambda rows, slopes: np.append(slopes @ rows, slopes.sum()) / max(len(rows), 1)
+    gradient = lambda rows, slopes: np.append(slopes.astype(rows.dtype) @ rows, slopes.sum()) / max(len(rows), 1)
     for step in range(1, steps + 1):
-        toxic, open_ = (rows @ weights[:-1] + weights[-1] for rows in (examples, unlabelled))
+        toxic, open_ = (rows @ weights[:-1].astype(rows.dtype) + weights[-1] for rows in (examples, unlabelled))
         clean_risk = np.logaddexp(0, open_).mean() - prior * np.logaddexp(0, toxic).mean()
         clean = gradient(unlabelled, sigmoid(open_)) - prior * gradient(examples, sigmoid(toxic))
         # Below zero the clean part only reflects memorised examples: step back from it.
@@ -141,11 +141,14 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, examples: int = 40
             yield pa.RecordBatch.from_arrays([batch.column("example"), places], names=["example", "places"])
 
     rows = sample.mapInArrow(held, "example boolean, places array<int>").toPandas()
-    matrix = np.zeros((len(rows), len(chosen)), dtype=np.float32)
-    for i, places in enumerate(rows["places"]):
-        matrix[i, places] = 1
-    example = rows["example"].to_numpy(dtype=bool)
-    weights, bias = fit_non_negative(matrix[example], matrix[~example], prior)
+    known_toxic = rows["example"].to_numpy(dtype=bool)
+    matrices = []
+    for flag in (True, False):
+        held_by = rows["places"][known_toxic == flag]
+        matrices.append(np.zeros((len(held_by), len(chosen)), dtype=np.float32))
+        for row, places in zip(matrices[-1], held_by, strict=True):
+            row[places] = 1
+    weights, bias = fit_non_negative(*matrices, prior)
     return ToxicityModel(chosen, weights, bias)
 
 
