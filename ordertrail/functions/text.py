@@ -32,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def fields(line: Column | str) -> Column:
     """The fields of a line: split at every comma, trailing empty fields dropped."""
-    stripped = F.regexp_replace(_col(line), ",+$", "")
+    stripped = F.regexp_replace(_col(line), r",+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1))
 
@@ -49,8 +49,12 @@ def field(parts: Column | str, position: int) -> Column:
 
 
 def is_decimal(text: Column | str) -> Column:
-    """True when the text is a decimal number (NULL text is not)."""
-    return F.coalesce(_col(text).rlike(DECIMAL_PATTERN), F.lit(False))
+    """True when the text is a decimal number of at most 18 whole digits (NULL text is not).
+
+    Longer ones do not fit the sums; they count as unusable and are reported.
+    """
+    c = _col(text)
+    return F.coalesce(c.rlike(DECIMAL_PATTERN) & F.trim(c).try_cast(DECIMAL_IN).isNotNull(), F.lit(False))
 
 
 def parse_decimal(text: Column | str) -> Column:

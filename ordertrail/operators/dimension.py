@@ -16,22 +16,30 @@ def one_age_per_user(dim: DataFrame) -> DataFrame:
     return dim.groupBy("uid").agg(F.coalesce(F.min("age"), F.lit(0)).cast("int").alias("age"))
 
 
-def attach_age(amounts: DataFrame, dim: DataFrame, broadcast: bool = False,
-               only_needed: bool = False) -> DataFrame:
+# Parts into which one buyer's rows are split for the lookup.
+_SPREAD = 16
+
+
+def attach_age(amounts: DataFrame, dim: DataFrame, only_needed: bool = False, spread_by: str | None = None) -> DataFrame:
     """Add the buyer's ``age`` to rows keyed by ``uid``.
 
     With ``amounts`` already aggregated per uid, both sides of the join come
     out of a shuffle on uid, so the join adds no exchange of its own.
     ``only_needed`` first reduces the dimension to the uids present in
     ``amounts`` (a semi-join); streams use it, since a micro-batch touches few
-    users.  ``broadcast`` ships the lookup to every task instead of shuffling
-    ``amounts``; use it only when the caller knows the lookup is small.
+    users.  With single orders as ``amounts``, ``spread_by`` names a column by
+    which the rows of one buyer are dealt over several tasks; rows without a
+    buyer, which find no age, are spread over all.
     """
     if only_needed:
         uids = amounts.select("uid").where(F.col("uid").isNotNull()).distinct()
         dim = dim.join(uids, "uid", "left_semi")
     ages = one_age_per_user(dim)
-    if broadcast:
-        ages = F.broadcast(ages)
-    return amounts.join(ages, "uid", "left").withColumn(
-        "age", F.coalesce(F.col("age"), F.lit(0)).cast("int"))
+    keys = ["uid"]
+    if spread_by:
+        keys.append("_part")
+        ages = ages.withColumn("_part", F.explode(F.lit(list(range(_SPREAD)))))
+        drawn = F.xxhash64(spread_by)
+        amounts = amounts.withColumn("_part", F.when(F.col("uid").isNull(), drawn).otherwise(F.pmod(drawn, F.lit(_SPREAD))))
+    return amounts.join(ages, keys, "left").withColumn(
+        "age", F.coalesce(F.col("age"), F.lit(0)).cast("int")).drop("_part")

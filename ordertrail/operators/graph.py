@@ -5,16 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.session import shared_dir
-
-# Largest number of pages whose score vector is broadcast to every task
-# (about 100 bytes a page); larger graphs shuffle the vector instead.
-BROADCAST_PAGES = 1_000_000
+from ordertrail.session import run_dir, shared_dir
 
 
 def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                max_iterations: int = 400, check_every: int = 10,
-                broadcast_pages: int = BROADCAST_PAGES) -> DataFrame:
+                max_iterations: int = 400, check_every: int = 10) -> DataFrame:
     """Stationary distribution of a random surfer: ``pid, score`` summing to 1.
 
     ``edges`` holds ``src, dst, weight``.  With probability ``damping`` the
@@ -27,13 +22,23 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     where ``P'`` keeps only real out-edges, so no global sum is needed per
     step.  A step joins the edge probabilities (partitioned by source once)
     with the current vector and aggregates by target page; pages without
-    incoming flow enter the same aggregation as zero rows.  The vector is
-    broadcast when the page count is at most ``broadcast_pages``.  Each step's
+    incoming flow enter the same aggregation as zero rows.  Spark broadcasts
+    the vector where it is small enough.  Each step's
     vector is cached, which keeps the next step's plan flat; every
     ``check_every`` steps it is checkpointed instead, cutting the lineage,
-    and its L1 change over those steps is measured.
+    and its L1 change over those steps is measured.  Without convergence in
+    ``max_iterations`` steps an error is raised.
     """
     shared_dir(edges.sparkSession)
+    caller, folder = edges.sparkSession, run_dir(edges.sparkSession, "surfer_rank")
+    edges.write.parquet(f"{folder}/edges")
+    # Each step is a join against a small vector and a combinable sum, which
+    # adaptive re-planning cannot improve but slows down; a session of its own
+    # leaves the caller's setting alone.
+    spark = caller.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", caller.conf.get("spark.sql.shuffle.partitions"))
+    edges = spark.read.parquet(f"{folder}/edges")
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     probs = (edges.join(out, "src")
              .select("src", "dst", (F.col("weight").cast("double") / F.col("_out")).alias("p"))
@@ -42,31 +47,21 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
              .distinct().checkpoint(eager=True))
     n = pages.count()
     if n == 0:
-        return pages.select("pid", F.lit(None).cast("double").alias("score"))
+        return caller.createDataFrame([], "pid string, score double")
     jump = (1.0 - damping) / n
-    spark = edges.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    # Each step is a join against a small vector and a combinable sum, which
-    # adaptive re-planning cannot improve but slows down; the caller's
-    # setting is restored afterwards.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        x = _iterate(probs, pages, n, jump, damping, tolerance, max_iterations, check_every, broadcast_pages)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    x = _iterate(probs, pages, n, jump, damping, tolerance, max_iterations, check_every)
     total = x.agg(F.sum("x")).first()[0]
-    return x.select("pid", (F.col("x") / F.lit(total)).alias("score"))
+    x.select("pid", (F.col("x") / F.lit(total)).alias("score")).write.parquet(f"{folder}/scores")
+    return caller.read.parquet(f"{folder}/scores")
 
 
 def _iterate(probs: DataFrame, pages: DataFrame, n: int, jump: float, damping: float, tolerance: float,
-             max_iterations: int, check_every: int, broadcast_pages: int) -> DataFrame:
+             max_iterations: int, check_every: int) -> DataFrame:
     zeros = pages.select(F.col("pid").alias("dst"), F.lit(0.0).alias("_c"))
     x = pages.select("pid", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
     checked, pending = x, []
     for step in range(1, max_iterations + 1):
         vector = x.withColumnRenamed("pid", "src")
-        if n <= broadcast_pages:
-            vector = F.broadcast(vector)
         flow = probs.join(vector, "src").select("dst", (F.col("p") * F.col("x")).alias("_c"))
         x = flow.unionByName(zeros).groupBy("dst").agg(
             (F.lit(jump) + F.lit(damping) * F.sum("_c")).alias("x")).withColumnRenamed("dst", "pid")
@@ -78,9 +73,9 @@ def _iterate(probs: DataFrame, pages: DataFrame, n: int, jump: float, damping: f
                 cached.unpersist()
             pending, checked = [], x
             if change is not None and change < tolerance * check_every:
-                break
+                return x
         else:
             x = x.persist()
             x.count()
             pending.append(x)
-    return x
+    raise RuntimeError(f"the ranking has not converged in {max_iterations} steps")

@@ -25,9 +25,10 @@ from ordertrail.operators.export import (
     to_cells,
 )
 from ordertrail.operators.metrics import net_amounts
+from ordertrail.operators.parse import LAYOUTS, split_by_quality
 from ordertrail.plans.files import orders, users
 from ordertrail.session import run_dir
-from ordertrail.sources import read_cells
+from ordertrail.sources import read_cells, read_lines
 
 DEFAULT_SPLITS = ("2", "5", "8")
 
@@ -81,9 +82,16 @@ def user_order_export(spark: SparkSession, root: str, path: str | None = None) -
 
     The cells are written as key-sorted files with disjoint key ranges into
     a new version folder of the table, which then becomes current; no file
-    is ever overwritten.  Returns the table as now loaded.
+    is ever overwritten.  Lines with too few fields are kept beside it in
+    ``_quarantine``.  Returns the table as now loaded.
     """
-    table = CellTable(spark, path or run_dir(spark, "user_order_export"))
+    target = path or run_dir(spark, "user_order_export")
+    table = CellTable(spark, target)
+    for source in ("user", "order"):
+        columns, header = LAYOUTS[source]
+        short = split_by_quality(read_lines(spark, root, f"{source}_lines"), columns, header)[1]
+        (short.select(F.lit(source).alias("source"), "*", F.current_timestamp().alias("exported_at"))
+         .write.mode("append").parquet(f"{target}/_quarantine"))
     return table.replace(export_cells(spark, root), partitioned=True, presorted=True)
 
 

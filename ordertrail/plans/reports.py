@@ -30,7 +30,8 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_without_user(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose uid has no user line; the export drops them."""
-    known = users(spark, root).select("uid").distinct()
+    # Not reduced to distinct uids: the join can then split a hot buyer's orders.
+    known = users(spark, root).select("uid")
     return orders(spark, root).join(known, "uid", "left_anti").select(
         "file", "line_no", "uid", "buy_time")
 
@@ -131,11 +132,10 @@ def category_co_purchase(spark: SparkSession, root: str, min_users: int = 2) ->
     per_user = orders(spark, root).select("uid", "cate_id").distinct()
     sets = per_user.groupBy("uid").agg(F.array_sort(F.collect_list("cate_id")).alias("cats"))
     by_set = sets.groupBy("cats").agg(F.count(F.lit(1)).alias("n")).where(F.size("cats") >= 2)
-    pairs = F.expr(
-        "flatten(transform(cats, (a, i) -> "
-        "transform(slice(cats, i + 2, size(cats)), b -> named_struct('a', a, 'b', b))))")
-    exploded = by_set.select(F.explode(pairs).alias("pair"), "n")
-    return exploded.groupBy(F.col("pair.a").alias("cate_a"), F.col("pair.b").alias("cate_b")).agg(
+    # One category after the other, so that no row ever holds all pairs of a set.
+    first = by_set.select("n", F.posexplode("cats").alias("i", "cate_a"), "cats")
+    exploded = first.select("n", "cate_a", F.explode(F.slice("cats", F.col("i") + 2, F.size("cats"))).alias("cate_b"))
+    return exploded.groupBy("cate_a", "cate_b").agg(
         F.sum("n").alias("users")).where(F.col("users") >= min_users)
 
 

@@ -57,8 +57,8 @@ def user_age_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def order_ages(spark: SparkSession, root: str) -> DataFrame:
     """Each order record's net amount with the buyer's age."""
-    return attach_age(order_amounts_from_messages(spark, root), read_user_dim(spark, root)).select(
-        "partition", "offset", "uid", "amount", "age")
+    return attach_age(order_amounts_from_messages(spark, root), read_user_dim(spark, root),
+                      spread_by="offset").select("partition", "offset", "uid", "amount", "age")
 
 
 def page_click_counts_messages(spark: SparkSession, root: str) -> DataFrame:

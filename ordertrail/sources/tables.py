@@ -69,7 +69,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
     exact.  The shuffle is on the record identity, which is unique per
     record and therefore never skewed.
     """
-    return records.dropDuplicates(RECORD_ID)
+    return records.distinct()
 
 
 def read_user_dim(spark: SparkSession, root: str) -> DataFrame:

@@ -10,20 +10,40 @@ stream picks those files up.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.streaming.sources import TOPIC_COLUMNS
 
 
-def with_log_positions(messages: DataFrame, topic: str) -> DataFrame:
-    """Messages (``file, line_no, key, value``) as log records of ``topic``.
+def publish(messages: DataFrame, topic: str, path: str) -> None:
+    """Append messages (``file, line_no, key, value``) to the stored topic at ``path``.
 
-    The file-to-partition table has one row per source file.
+    A file keeps its log partition for good: the topic stores which partition
+    each file has, and new files get the next free numbers.  So a message has
+    the same identity whenever it is published, and no other message has it.
+    One publisher at a time may write to a topic.
     """
-    files = messages.select("file").distinct()
-    ids = files.select("file", (F.row_number().over(Window.orderBy("file")) - 1).cast("int").alias("partition"))
-    return messages.join(ids, "file").select(
+    spark, registry = messages.sparkSession, f"{path}/_files"
+    try:
+        known = spark.read.schema("file string, partition int").parquet(registry)
+        taken = known.agg(F.max("partition")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known, taken = spark.createDataFrame([], "file string, partition int"), None
+    # One row a source file.
+    new = messages.select("file").distinct().join(known, "file", "left_anti")
+    number = F.row_number().over(Window.orderBy("file")) + (-1 if taken is None else taken)
+    new.select("file", number.cast("int").alias("partition")).write.mode("append").parquet(registry)
+    partitions = spark.read.schema("file string, partition int").parquet(registry)
+    write_topic(with_log_positions(messages, topic, partitions), path, mode="append")
+
+
+def with_log_positions(messages: DataFrame, topic: str, partitions: DataFrame) -> DataFrame:
+    """Messages as log records of ``topic``; ``partitions`` has each file's log partition."""
+    return messages.join(partitions, "file").select(
         "key", "value", F.lit(topic).alias("topic"), "partition",
         F.col("line_no").alias("offset"), F.current_timestamp().alias("timestamp"),
         "file", "line_no")

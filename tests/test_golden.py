@@ -67,8 +67,10 @@ def _as_numbers(df):
 
 
 def test_totals_accumulate_over_batches(spark, golden, tmp_path):
-    orders = with_log_positions(order_messages(parse_orders(read_lines(spark, golden, "order_lines"))), "t_order")
-    clicks = with_log_positions(click_messages(parse_clicks(read_lines(spark, golden, "click_lines"))), "t_click")
+    lines = read_lines(spark, golden, "order_lines").union(read_lines(spark, golden, "click_lines"))
+    files = lines.select("file", F.lit(0).alias("partition")).distinct()
+    orders = with_log_positions(order_messages(parse_orders(read_lines(spark, golden, "order_lines"))), "t_order", files)
+    clicks = with_log_positions(click_messages(parse_clicks(read_lines(spark, golden, "click_lines"))), "t_click", files)
     table = CounterTable(spark, str(tmp_path / "counters"))
     table.open(spark.createDataFrame([], "result_key string, result_value string"))
 

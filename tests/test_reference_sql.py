@@ -17,5 +17,4 @@ def test_job_matches_reference_sql(spark, name, scale):
     root = os.path.join(data_root(), scale)
     result = job(name)(spark, root)
     expected = duckdb_rows(root, sql.statement(name))
-    assert result.columns == [c for c in result.columns]
     assert_same_rows(result.collect(), expected, name)
