@@ -16,7 +16,9 @@ No step holds a user's events in one task, however active the user is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,19 +29,8 @@ def sessions(events: DataFrame, user: str, ts: str, gap_seconds: int, item: str
     the previous event of the same user; events at equal times share a
     session.  With ``item`` the distinct items of each session are counted.
     """
-    gap_us = gap_seconds * 1_000_000
-    slot = F.floor(F.unix_micros(ts) / gap_us)
-    slotted = events.withColumn("_slot", slot)
-    per_slot = slotted.groupBy(user, "_slot").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"))
-    in_time = Window.partitionBy(user).orderBy("_slot")
-    prev_last = F.lag("_last").over(in_time)
-    starts = per_slot.withColumn(
-        "_starts",
-        prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap_us))
-    upto = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slots = starts.withColumn(
-        "start", F.last(F.when(F.col("_starts"), F.col("_first")), ignorenulls=True).over(upto))
+    slotted = events.withColumn("_slot", F.floor(F.unix_micros(ts) / (gap_seconds * 1_000_000)))
+    slots = _slots(slotted, user, ts, gap_seconds, F.count(F.lit(1)).alias("_n"))
     out = slots.groupBy(user, "start").agg(
         F.max("_last").alias("end"), F.sum("_n").alias("events"))
     if item is None:
@@ -49,3 +40,31 @@ def sessions(events: DataFrame, user: str, ts: str, gap_seconds: int, item: str
     counted = items.groupBy(user, "start").agg(F.countDistinct(item).alias("items"))
     return out.join(counted, [user, "start"], "left").withColumn(
         "items", F.coalesce("items", F.lit(0)))
+
+
+def session_ends(events: DataFrame, user: str, ts: str, gap_seconds: int, item: str,
+                 then_by: Sequence[str] = ()) -> DataFrame:
+    """``user, start, first_item, last_item``: the item of each session's first and last event.
+
+    Sessions are those of ``sessions``; events at equal times are put in the
+    order of ``then_by``.
+    """
+    slotted = events.withColumn("_slot", F.floor(F.unix_micros(ts) / (gap_seconds * 1_000_000)))
+    place = F.struct(ts, *then_by)
+    slots = _slots(slotted, user, ts, gap_seconds, F.min_by(item, place).alias("_from"), F.max_by(item, place).alias("_to"))
+    return slots.groupBy(user, "start").agg(
+        F.min_by("_from", "_slot").alias("first_item"), F.max_by("_to", "_slot").alias("last_item"))
+
+
+def _slots(slotted: DataFrame, user: str, ts: str, gap_seconds: int, *values: Column) -> DataFrame:
+    """One row per user and active slot: ``values`` and the start of the slot's session."""
+    gap_us = gap_seconds * 1_000_000
+    per_slot = slotted.groupBy(user, "_slot").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), *values)
+    in_time = Window.partitionBy(user).orderBy("_slot")
+    prev_last = F.lag("_last").over(in_time)
+    starts = per_slot.withColumn(
+        "_starts",
+        prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > gap_us))
+    upto = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.withColumn(
+        "start", F.last(F.when(F.col("_starts"), F.col("_first")), ignorenulls=True).over(upto))

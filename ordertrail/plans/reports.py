@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions import DECIMAL_SUM, is_decimal, parse_decimal, valid_timestamp, yyyy_mm_dd
 from ordertrail.operators.graph import surfer_rank
 from ordertrail.operators.metrics import net_amounts
 from ordertrail.operators.ordering import previous_in_order
-from ordertrail.operators.sessions import sessions
+from ordertrail.operators.sessions import session_ends, sessions
 from ordertrail.operators.parse import LAYOUTS, data_lines
 from ordertrail.plans.files import clicks, orders, users
 from ordertrail.sources import read_lines, read_table
@@ -155,6 +155,29 @@ def click_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GA
     return s.select("uid", "start", "end", F.col("events").alias("clicks"), F.col("items").alias("pages"))
 
 
+def session_entry_exit_pages(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The first and the last page of each click session: where visitors land and where they leave."""
+    ends = session_ends(_timed_clicks(spark, root), "uid", "ts", gap_seconds, "pid", then_by=["file", "line_no"])
+    return ends.select("uid", "start", F.col("first_item").alias("entry_pid"), F.col("last_item").alias("exit_pid"))
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many buyers of each first-purchase month order again in later months, and what they spend.
+
+    Lines are summed per buyer and month first, so what follows handles one
+    row a buyer and active month, however many orders a buyer places.
+    """
+    dated = orders(spark, root).where("uid != ''").withColumn("month", F.trunc(yyyy_mm_dd("buy_time"), "month"))
+    amount = F.coalesce(parse_decimal("price") - parse_decimal("discount"), F.lit(0)).cast(DECIMAL_SUM)
+    monthly = dated.where("month is not null").groupBy("uid", "month").agg(F.sum(amount).alias("amount"))
+    joined = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("uid")))
+    counted = joined.groupBy("cohort", "month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("amount").cast(DECIMAL_SUM).alias("amount"))
+    # Everyone in a cohort bought in its first month.
+    everyone = F.max(F.when(F.col("month") == F.col("cohort"), F.col("buyers"))).over(Window.partitionBy("cohort"))
+    return counted.select("cohort", "month", "buyers", (F.col("buyers") / everyone).alias("share"), "amount")
+
+
 def page_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Weighted page-to-page moves: ``src, dst, weight`` over consecutive clicks of a user."""
     c = clicks(spark, root).where(F.col("uid") != "")

@@ -15,7 +15,7 @@ from ordertrail.operators.messages import (
     order_problems,
 )
 from ordertrail.operators.metrics import clicks_per_page, counter_table_view as view_counters
-from ordertrail.operators.ordering import previous_in_order
+from ordertrail.operators.ordering import carry_forward, previous_in_order
 from ordertrail.sources import distinct_records, read_counter_store, read_table, read_topic, read_user_dim
 
 RECORD = ["topic", "partition", "offset"]
@@ -61,6 +61,27 @@ def order_ages(spark: SparkSession, root: str) -> DataFrame:
                       spread_by="offset").select("partition", "offset", "uid", "amount", "age")
 
 
+def page_order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Net spend credited to the last page each buyer clicked before ordering.
+
+    Clicks and orders form one stream per user, along which the latest page
+    is carried to the orders, hour by hour.  Orders without a user have no
+    page and skip that step.
+    """
+    place = ["timestamp", "is_order", "partition", "offset"]
+    clicks = click_pages(click_records(spark, root)).select(
+        F.col("key").alias("uid"), "pid", F.lit(None).cast(DECIMAL_SUM).alias("amount"), F.lit(False).alias("is_order"),
+        "timestamp", "partition", "offset")
+    orders = order_amounts(order_records(spark, root)).select(
+        "uid", F.lit(None).cast("string").alias("pid"), "amount", F.lit(True).alias("is_order"), "timestamp", "partition", "offset")
+    known = clicks.unionByName(orders).where("uid != ''")
+    hour = F.floor(F.unix_micros("timestamp") / 3_600_000_000)
+    credited = carry_forward(known, ["uid"], place, hour, "pid", "page").where("is_order").select("page", "amount")
+    anonymous = orders.where("uid is null or uid = ''").select(F.col("pid").alias("page"), "amount")
+    return credited.unionByName(anonymous).groupBy(F.col("page").alias("pid")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(DECIMAL_SUM).alias("amount"))
+
+
 def page_click_counts_messages(spark: SparkSession, root: str) -> DataFrame:
     """Clicks per page over the click topic, each record once."""
     return clicks_per_page(click_pages_from_messages(spark, root))
