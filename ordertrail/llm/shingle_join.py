@@ -177,8 +177,8 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     shingles; ``component_id`` is the smallest ``doc_id`` reachable by links.
 
     A document without words has no shingles and stays alone.  Repeated rows
-    link with each other.  A row without ``doc_id`` takes the smallest id it
-    is linked with, or NULL.  Other columns pass through; those named like an
+    link with each other.  A row without ``doc_id`` links only with equal sets
+    and takes their smallest id, or NULL.  Other columns pass through; those named like an
     added one are replaced.
 
     Equal sets are one node from the start, and a slice that very many sets
