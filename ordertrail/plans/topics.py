@@ -61,6 +61,35 @@ def order_ages(spark: SparkSession, root: str) -> DataFrame:
                       spread_by="offset").select("partition", "offset", "uid", "amount", "age")
 
 
+def age_spend_restated(spark: SparkSession, root: str) -> DataFrame:
+    """Net spend per age as the running counter credited it, and restated with today's ages.
+
+    ``counted`` goes by the age a buyer had at the order's timestamp,
+    ``restated`` by the age after all changes; a withdrawn or unknown age is 0.
+    """
+    change = ["uid", "age", "changed_at", "change_id"]
+    changes = read_table(spark, root, "user_dim_changes", change).select(
+        "uid", F.coalesce("age", F.lit(0)).cast("int").alias("new_age"), F.lit(None).cast(DECIMAL_SUM).alias("amount"),
+        F.lit(False).alias("is_order"), F.col("changed_at").alias("at"), F.col("change_id").alias("number"))
+    orders = order_amounts(order_records(spark, root)).select(
+        "uid", F.lit(None).cast("int").alias("new_age"), "amount", F.lit(True).alias("is_order"),
+        F.col("timestamp").alias("at"), F.col("offset").alias("number"))
+    hour = F.floor(F.unix_micros("at") / 3_600_000_000)
+    dated = carry_forward(changes.unionByName(orders).where("uid is not null"), ["uid"], ["at", "is_order", "number"],
+                          hour, "new_age", "held").where("is_order").select("uid", "held", "amount")
+    anonymous = orders.where("uid is null").select("uid", F.col("new_age").alias("held"), "amount")
+    # One row a buyer and age is enough for the two lookups.
+    summed = dated.unionByName(anonymous).groupBy("uid", "held").agg(F.sum("amount").alias("amount"))
+    latest = changes.groupBy("uid").agg(F.max_by("new_age", F.struct("at", "number")).alias("latest"))
+    aged = attach_age(summed, read_user_dim(spark, root)).join(latest, "uid", "left")
+    none = F.lit(0).cast(DECIMAL_SUM)
+    sides = F.array(
+        F.struct(F.coalesce("held", "age").alias("age"), F.col("amount").cast(DECIMAL_SUM).alias("counted"), none.alias("restated")),
+        F.struct(F.coalesce("latest", "age").alias("age"), none.alias("counted"), F.col("amount").cast(DECIMAL_SUM).alias("restated")))
+    return aged.select(F.inline(sides)).groupBy("age").agg(
+        *[F.sum(c).cast(DECIMAL_SUM).alias(c) for c in ("counted", "restated")])
+
+
 def page_order_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Net spend credited to the last page each buyer clicked before ordering.
 
