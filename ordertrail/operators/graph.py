@@ -22,11 +22,10 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     where ``P'`` keeps only real out-edges, so no global sum is needed per
     step.  A step joins the edge probabilities (partitioned by source once)
     with the current vector and aggregates by target page; pages without
-    incoming flow enter the same aggregation as zero rows.  Spark broadcasts
-    the vector where it is small enough.  Each step's
-    vector is cached, which keeps the next step's plan flat; every
-    ``check_every`` steps it is checkpointed instead, cutting the lineage,
-    and its L1 change over those steps is measured.  Without convergence in
+    incoming flow enter the same aggregation as zero rows.  Both sides of the
+    join are partitioned by page already, so a step shuffles only the sums.
+    ``check_every`` steps run as one job; its result is checkpointed, and the
+    L1 change over those steps is measured.  Without convergence in
     ``max_iterations`` steps an error is raised.
     """
     shared_dir(edges.sparkSession)
@@ -58,24 +57,16 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
 def _iterate(probs: DataFrame, pages: DataFrame, n: int, jump: float, damping: float, tolerance: float,
              max_iterations: int, check_every: int) -> DataFrame:
     zeros = pages.select(F.col("pid").alias("dst"), F.lit(0.0).alias("_c"))
-    x = pages.select("pid", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
-    checked, pending = x, []
+    x = checked = pages.select("pid", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
     for step in range(1, max_iterations + 1):
-        vector = x.withColumnRenamed("pid", "src")
-        flow = probs.join(vector, "src").select("dst", (F.col("p") * F.col("x")).alias("_c"))
+        flow = probs.join(x.withColumnRenamed("pid", "src"), "src").select("dst", (F.col("p") * F.col("x")).alias("_c"))
         x = flow.unionByName(zeros).groupBy("dst").agg(
             (F.lit(jump) + F.lit(damping) * F.sum("_c")).alias("x")).withColumnRenamed("dst", "pid")
         if step % check_every == 0 or step == max_iterations:
             x = x.checkpoint(eager=True)
             change = x.join(checked.withColumnRenamed("x", "_old"), "pid").agg(
                 F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0]
-            for cached in pending:
-                cached.unpersist()
-            pending, checked = [], x
+            checked = x
             if change is not None and change < tolerance * check_every:
                 return x
-        else:
-            x = x.persist()
-            x.count()
-            pending.append(x)
     raise RuntimeError(f"the ranking has not converged in {max_iterations} steps")
