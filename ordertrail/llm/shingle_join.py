@@ -10,8 +10,14 @@ The lists of a whole corpus fit no task, so sets that can possibly link are
 first brought together.  A set is cut into slices by hash range.  Sets that
 differ in at most ``d`` shingles differ in at most ``d`` slices, so of the
 ``d + 1`` first slices in any common order they share one that is equal in
-both.  Sets that share a slice, directly or through others, form a cluster,
-and each cluster is searched in blocks of bounded size.
+both.  (A small set that falls into ``d`` slices or fewer is cut into single
+shingles as well, of which the same holds.)  Sets that share a slice, directly
+or through others, form a cluster, and each cluster is searched in blocks of
+bounded size: every block is searched for links within itself and with the
+cluster's first block, and then only the sets that are still apart from the
+largest group are compared with all others.  Near copies of one text meet in
+the first search, so its cost grows with the number of blocks, not of pairs of
+blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.llm.components import connected_components
@@ -30,6 +36,7 @@ from ordertrail.llm.words import byte_slices, mixed, window_hashes, word_hashes
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Shingles in one side of a block at most (8 bytes each).
 _BLOCK = 1 << 20
+_MEETS = "array<struct<i: int, j: int, asks: boolean, held: boolean>>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,10 +69,13 @@ def set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _levels(percent: int) -> np.ndarray:
-    """Set sizes at which the number of slices changes, each half as large again as the one before."""
+    """Set sizes at which the number of slices changes.
+
+    They lie so far apart that a set links only within its level and the next ones on both sides.
+    """
     limits = [1]
     while limits[-1] < 1 << 40:
-        limits.append(max(limits[-1] + 1, limits[-1] * 3 // 2))
+        limits.append(max(limits[-1] + 1, limits[-1] * 3 // 2, -(-limits[-1] * 100 // percent)))
     return np.array(limits)
 
 
@@ -102,6 +112,12 @@ def slice_keys(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[n
         taken = order[turn < needed[owner]]
         keys.append(key[taken])
         sets.append(chosen[owner[taken]])
+        # Sets in too few slices could differ in all of them; then both have too few.
+        few = np.bincount(owner, minlength=len(chosen)) < needed
+        rank = np.arange(len(values)) - np.repeat(np.cumsum(own) - own, own)
+        single = np.flatnonzero(few[of] & (rank < needed[of]))
+        keys.append(mixed(values[single] + _GOLDEN))
+        sets.append(chosen[of[single]])
     if not keys:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     return np.concatenate(keys).view(np.int64), np.concatenate(sets)
@@ -148,23 +164,24 @@ class ShingleIndex:
 
 
 def _links(left: pa.Table, right: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links that join the sets of two tables as all their links would, without listing every pair."""
+    """Links that join the sets of two tables as all their links would, without listing every pair.
+
+    Sets with the same ``part`` are joined from the start.
+    """
     if not len(left) or not len(right):
         return []
-    ids = np.concatenate([left["set_id"].to_numpy(), right["set_id"].to_numpy()])
-    group = np.arange(len(ids))
+    ids, parts = (np.concatenate([left[c].to_numpy(), right[c].to_numpy()]) for c in ("set_id", "part"))
+    group = np.unique(parts, return_inverse=True)[1]
     sets = lambda t: [np.frombuffer(x, np.uint64) for x in t["shingles"].to_pylist()]
     held = sets(right)
     index = ShingleIndex(np.concatenate(held), np.concatenate([[0], np.cumsum([len(x) for x in held])]))
-    group[len(left):] = np.arange(len(left), len(ids))
     found = []
     for i, own in enumerate(sets(left)):
         # What is joined already needs no further link.
         for j in (index.search(own, percent, group[len(left):] == group[i]) + len(left)).tolist():
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
-                if ids[i] != ids[j]:
-                    found.append((int(ids[i]), int(ids[j])))
+                found.append((int(ids[i]), int(ids[j])))
     return found
 
 
@@ -226,35 +243,52 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     # One text for each set of a cluster is enough for the search.
     one = (sized.where("doc_id is not null").groupBy("_set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
            .join(clusters, F.col("_set") == F.col("node")).select("doc_id", "_set", "root", "n"))
-    blocks = one.groupBy("root").agg(F.ceil(F.sum("n") / _BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("sets"))
-    chosen = one.join(blocks.where("sets > 1"), "root").select(
-        F.col("doc_id").alias("_id"), F.col("_set").alias("_own"), "root", "blocks")
+    number = lambda total: F.ceil(F.sum(total) / _BLOCK).cast("int")
+    blocks = one.groupBy("root").agg(number("n").alias("blocks"), F.count(F.lit(1)).alias("sets"))
+    chosen = written(one.join(blocks.where("sets > 1"), "root").withColumn("part", F.col("_set")).drop("sets"), "clustered")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text"):
             shingles, first = shingle_sets(batch.column("text"), size)
-            ids = set_ids(shingles, first)
-            same = np.flatnonzero(ids == batch.column("_own").to_numpy())  # a repeated id may have another text
+            same = np.flatnonzero(set_ids(shingles, first) == batch.column("set_id").to_numpy())  # a repeated id may have another text
             packed = [shingles[first[i]:first[i + 1]].tobytes() for i in same]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("root").take(pa.array(same)), batch.column("blocks").take(pa.array(same)),
-                 pa.array(ids[same]), pa.array(packed, pa.binary())], names=["root", "blocks", "set_id", "shingles"])
-
-    held = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).select("text", "_own", "root", "blocks")
-            .mapInArrow(members, "root long, blocks int, set_id long, shingles binary")
-            .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
-    # Every pair of blocks meets once; a block meets itself too.
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
-                        lambda i: F.struct(F.least(i, "block").alias("i"), F.greatest(i, "block").alias("j")))
-    meeting = held.select("root", F.explode(pairs).alias("pair"), "block", "set_id", "shingles")
-
-    def search(key: tuple[pa.Scalar, ...], sets: pa.Table) -> pa.Table:
-        block = sets["block"].to_numpy()
-        found = _links(sets.filter(block == key[1].as_py()), sets.filter(block == key[2].as_py()), percent)
+            others = [batch.column(c).take(pa.array(same)) for c in ("root", "set_id", "part", "meets")]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(packed, pa.binary())], names=["root", "set_id", "part", "meets", "shingles"])
+
+    def search(sets: pa.Table) -> pa.Table:
+        found = _links(sets.filter(sets["asks"]), sets.filter(sets["held"]), percent)
         return pa.table([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
-    links = meeting.groupBy("root", "pair.i", "pair.j").applyInArrow(search, "a long, b long")
+    def searched(sets: DataFrame, meets: Column) -> DataFrame:
+        """Links found when every set goes to the searches ``i, j`` that it ``meets``, to ask or to be held there."""
+        sent = sets.select(F.col("doc_id").alias("_id"), "root", F.col("_set").alias("set_id"), "part", meets.alias("meets"))
+        packed = (docs.select("doc_id", "text").join(sent, F.col("doc_id") == F.col("_id")).drop("doc_id", "_id")
+                  .mapInArrow(members, f"root long, set_id long, part long, meets {_MEETS}, shingles binary"))
+        return (packed.select("root", "set_id", "part", "shingles", F.explode("meets").alias("at"))
+                .select("*", "at.asks", "at.held").groupBy("root", "at.i", "at.j").applyInArrow(search, "a long, b long"))
+
+    at = lambda i, j, asks, held: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), asks.alias("asks"), held.alias("held"))
+    yes, no, zero = F.lit(True), F.lit(False), F.lit(0)
+    block = F.pmod(F.xxhash64("_set"), "blocks")
+    upto = lambda n: F.sequence(zero, F.col(n) - 1)
+    first_block = F.transform(upto("blocks"), lambda j: at(zero, j, yes, j == 0))
+    links = written(searched(chosen, F.when(block == 0, first_block).otherwise(
+        F.array(at(zero, block, no, yes), at(block, block, yes, yes)))), "near-links")
     roots = written(connected_components(links), "components")
+
+    # Two blocks have met in full.  In larger clusters, sets outside the largest group meet all blocks.
+    joined_up = (chosen.where("blocks > 2").drop("part").join(roots.withColumnRenamed("root", "part"), F.col("_set") == F.col("node"), "left")
+                 .withColumn("part", F.coalesce("part", "_set")).drop("node"))
+    largest = (joined_up.groupBy("root", "part").agg(F.count(F.lit(1)).alias("sets"))
+               .groupBy("root").agg(F.max_by("part", F.struct("sets", "part")).alias("largest")))
+    apart = written(joined_up.join(largest, "root").withColumn("apart", F.col("part") != F.col("largest")).drop("largest"), "groups")
+    asking = apart.where("apart").groupBy("root").agg(number("n").alias("askers"))
+    if not asking.isEmpty():
+        own = F.pmod(F.xxhash64("_set", F.lit(1)), "askers")
+        held = F.transform(upto("askers"), lambda i: at(i, block, no, yes))
+        asks = F.transform(upto("blocks"), lambda j: at(own, j, yes, no))
+        more = searched(apart.join(asking, "root"), F.when(F.col("apart"), F.concat(held, asks)).otherwise(held))
+        roots = written(connected_components(links.unionByName(more)), "components")
     joined = sized.join(roots, F.col("_set") == F.col("node"), "left").withColumn("_set", F.coalesce("root", "_set"))
     smallest = written(joined.where("_set is not null").groupBy("_set").agg(F.min("doc_id").alias("component_id")), "smallest")
     return (joined.join(smallest.withColumnRenamed("_set", "_part"), F.col("_set") == F.col("_part"), "left")

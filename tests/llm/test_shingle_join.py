@@ -55,6 +55,32 @@ def test_matches_comparing_all_pairs(spark, size, percent, monkeypatch):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got.collect()) == _expected(docs, size, percent)
 
 
+def test_a_chain_through_many_blocks_is_one_group(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_BLOCK", 500)
+    text = words(400, 5, 10**6)
+    docs = [(k, " ".join(text[5 * k:5 * k + 150])) for k in range(50)]  # only neighbours link
+    got = link_documents(spark.createDataFrame(rows(docs), DOCS)).collect()
+    assert {r.component_id for r in got} == {0}
+    assert _expected(docs, 3, 90)[-1][2] == 0
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_linked_sets_have_a_key_in_common(percent):
+    pick = np.random.default_rng(4)
+    sets = []
+    for n in np.repeat(np.arange(1, 16), 400):
+        own = pick.integers(0, 2**63, n + 1, np.uint64)
+        if n % 2:  # all in one narrow range of hashes, and so in one slice
+            own >>= np.uint64(12)
+        sets += [np.sort(own[1:]), np.sort(own)]
+    keys, of = shingle_join.slice_keys(np.concatenate(sets), np.concatenate([[0], np.cumsum([len(s) for s in sets])]), percent)
+    held = [set() for _ in sets]
+    for key, i in zip(keys.tolist(), of.tolist(), strict=True):
+        held[i].add(key)
+    for i in range(0, len(sets), 2):
+        assert 100 * len(sets[i]) < percent * len(sets[i + 1]) or held[i] & held[i + 1]
+
+
 def test_search_counts_over_short_and_long_lists():
     pick = random.Random(2)
     base = pick.sample(range(10**6), 200)
