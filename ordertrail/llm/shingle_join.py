@@ -36,7 +36,6 @@ from ordertrail.llm.words import byte_slices, mixed, window_hashes, word_hashes
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Shingles in one side of a block at most (8 bytes each).
 _BLOCK = 1 << 20
-_MEETS = "array<struct<i: int, j: int, asks: boolean, held: boolean>>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -252,8 +251,9 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
             shingles, first = shingle_sets(batch.column("text"), size)
             same = np.flatnonzero(set_ids(shingles, first) == batch.column("set_id").to_numpy())  # a repeated id may have another text
             packed = [shingles[first[i]:first[i + 1]].tobytes() for i in same]
-            others = [batch.column(c).take(pa.array(same)) for c in ("root", "set_id", "part", "meets")]
-            yield pa.RecordBatch.from_arrays([*others, pa.array(packed, pa.binary())], names=["root", "set_id", "part", "meets", "shingles"])
+            others = [c for c in batch.schema.names if c != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(same)) for c in others), pa.array(packed, pa.binary())],
+                                             names=[*others, "shingles"])
 
     def search(sets: pa.Table) -> pa.Table:
         found = _links(sets.filter(sets["asks"]), sets.filter(sets["held"]), percent)
@@ -261,15 +261,17 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 
     def searched(sets: DataFrame, meets: Column) -> DataFrame:
         """Links found when every set goes to the searches ``i, j`` that it ``meets``, to ask or to be held there."""
-        sent = sets.select(F.col("doc_id").alias("_id"), "root", F.col("_set").alias("set_id"), "part", meets.alias("meets"))
+        # The ids that meet the texts stay narrow, so that they can be sent to the texts while they are few.
+        sent = sets.drop("n").withColumnsRenamed({"doc_id": "_id", "_set": "set_id"})
+        carried = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sent.schema if f.name != "_id")
         packed = (docs.select("doc_id", "text").join(sent, F.col("doc_id") == F.col("_id")).drop("doc_id", "_id")
-                  .mapInArrow(members, f"root long, set_id long, part long, meets {_MEETS}, shingles binary"))
-        return (packed.select("root", "set_id", "part", "shingles", F.explode("meets").alias("at"))
+                  .mapInArrow(members, f"{carried}, shingles binary"))
+        return (packed.select("root", "set_id", "part", "shingles", F.explode(meets).alias("at"))
                 .select("*", "at.asks", "at.held").groupBy("root", "at.i", "at.j").applyInArrow(search, "a long, b long"))
 
     at = lambda i, j, asks, held: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), asks.alias("asks"), held.alias("held"))
     yes, no, zero = F.lit(True), F.lit(False), F.lit(0)
-    block = F.pmod(F.xxhash64("_set"), "blocks")
+    block = F.pmod(F.xxhash64("set_id"), "blocks")
     upto = lambda n: F.sequence(zero, F.col(n) - 1)
     first_block = F.transform(upto("blocks"), lambda j: at(zero, j, yes, j == 0))
     links = written(searched(chosen, F.when(block == 0, first_block).otherwise(
@@ -284,7 +286,7 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     apart = written(joined_up.join(largest, "root").withColumn("apart", F.col("part") != F.col("largest")).drop("largest"), "groups")
     asking = apart.where("apart").groupBy("root").agg(number("n").alias("askers"))
     if not asking.isEmpty():
-        own = F.pmod(F.xxhash64("_set", F.lit(1)), "askers")
+        own = F.pmod(F.xxhash64("set_id", F.lit(1)), "askers")
         held = F.transform(upto("askers"), lambda i: at(i, block, no, yes))
         asks = F.transform(upto("blocks"), lambda j: at(own, j, yes, no))
         more = searched(apart.join(asking, "root"), F.when(F.col("apart"), F.concat(held, asks)).otherwise(held))
