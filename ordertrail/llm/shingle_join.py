@@ -36,6 +36,8 @@ from ordertrail.llm.words import byte_slices, mixed, window_hashes, word_hashes
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Shingles in one side of a block at most (8 bytes each).
 _BLOCK = 1 << 20
+# Clustered sets up to this number (about 50 bytes each) are sent to the texts; for more, the texts are shuffled.
+_BROADCAST_SETS = 500_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -261,9 +263,9 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 
     def searched(sets: DataFrame, meets: Column) -> DataFrame:
         """Links found when every set goes to the searches ``i, j`` that it ``meets``, to ask or to be held there."""
-        # The ids that meet the texts stay narrow, so that they can be sent to the texts while they are few.
         sent = sets.drop("n").withColumnsRenamed({"doc_id": "_id", "_set": "set_id"})
         carried = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in sent.schema if f.name != "_id")
+        sent = F.broadcast(sent) if sent.count() <= _BROADCAST_SETS else sent
         packed = (docs.select("doc_id", "text").join(sent, F.col("doc_id") == F.col("_id")).drop("doc_id", "_id")
                   .mapInArrow(members, f"{carried}, shingles binary"))
         return (packed.select("root", "set_id", "part", "shingles", F.explode(meets).alias("at"))
