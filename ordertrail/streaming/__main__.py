@@ -15,27 +15,9 @@ import argparse
 import signal
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ordertrail.sources import read_counter_store, read_user_dim
-from ordertrail.streaming.counters import CounterTable, run_statistics, run_until
-from ordertrail.streaming.sources import message_stream
-
-
-def _stream(spark: SparkSession, source: str, start: str) -> DataFrame:
-    if source.startswith("kafka://"):
-        server, _, topic = source.rpartition("/")
-        return message_stream(spark, server, topic, start)
-    return message_stream(spark, source, start=start)
-
-
-def serve(spark: SparkSession, clicks: str, orders: str, tables: str, state: str, stop: Event,
-          interval: str = "10 seconds", start: str = "latest") -> None:
-    """Count clicks and spend every ``interval`` until ``stop`` is set."""
-    table = CounterTable(spark, f"{state}/counters")
-    table.open(read_counter_store(spark, tables))
-    run_until(stop, run_statistics(_stream(spark, clicks, start), _stream(spark, orders, start), table,
-                                   lambda: read_user_dim(spark, tables), f"{state}/checkpoints", interval))
+from ordertrail.streaming.service import serve
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -43,7 +25,7 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("clicks", "orders", "tables", "state"):
         parser.add_argument(name)
     parser.add_argument("--interval", default="10 seconds")
-    parser.add_argument("--start", default="latest", help="latest, earliest or a JSON map of offsets")
+    parser.add_argument("--start", default="latest", help="where the first run starts: latest, earliest, a UTC time or a JSON map of offsets")
     args = parser.parse_args(argv)
     stop = Event()
     for number in (signal.SIGTERM, signal.SIGINT):

@@ -5,9 +5,11 @@ from threading import Event, Thread
 
 from ordertrail.operators.messages import order_amounts, order_problems
 from ordertrail.plans.export import user_order_export
-from ordertrail.streaming.__main__ import serve
+from ordertrail.plans.streams import statistics_service
 from ordertrail.streaming.counters import CounterTable
 from ordertrail.streaming.publish import publish
+from ordertrail.streaming.service import serve
+from ordertrail.streaming.sources import kafka_start
 from tests.tables import lines_table, topic_table, write_tables
 
 
@@ -32,7 +34,7 @@ def test_counters_stop_while_data_arrives_and_go_on(spark, tmp_path):
     send(0)
     for run in (1, 2):
         stop = Event()
-        program = Thread(target=serve, args=(spark, clicks, orders, tables, state, stop, "1 second"))
+        program = Thread(target=serve, args=(spark, clicks, orders, tables, state, stop, "1 second", "earliest"))
         program.start()
         send(run)
         want = {"click+a": str(15 + 10 * run), "buy+30": str(25 * (run + 1))}
@@ -45,6 +47,30 @@ def test_counters_stop_while_data_arrives_and_go_on(spark, tmp_path):
     assert _totals(spark, state) == want
 
 
+def test_start_applies_to_the_first_run_only(spark, tmp_path):
+    clicks = topic_table("t_click", [("u", f"t,{page}") for page in "abcd"])  # one a second from 10:00:00 on
+    stamped_early = [*clicks[0], ("u", "t,e", "t_click", 0, 4, clicks[0][0][5])]
+    tables = write_tables(spark, user_dim=([("u", 30)], "uid string, age int"), click_topic=(stamped_early, clicks[1]),
+                          result_store=([("click+a", "5")], "result_key string, result_value string"),
+                          order_topic=topic_table("t_order", [("u", "u,3,1")]))
+    want = {
+        "earliest": {"click+a": "6", "click+b": "1", "click+c": "1", "click+d": "1", "click+e": "1", "buy+30": "2"},
+        "latest": {"click+a": "5"},
+        "2016-08-03 10:00:02": {"click+a": "5", "click+c": "1", "click+d": "1", "click+e": "1"},
+        '{"t_click": {"0": 3}}': {"click+a": "5", "click+d": "1", "click+e": "1", "buy+30": "2"},
+    }
+    for n, (start, totals) in enumerate(want.items()):
+        for again in (start, "earliest"):
+            found = statistics_service(spark, tables, again, "1 second", folder=str(tmp_path / str(n)))
+            assert {r.result_key: r.result_value for r in found.collect()} == totals
+
+
+def test_start_of_a_broker_stream():
+    assert kafka_start("latest") == {"startingOffsets": "latest"}
+    assert kafka_start('{"t": {"0": 5}}') == {"startingOffsets": '{"t": {"0": 5}}'}
+    assert kafka_start("2016-10-01 00:00:00")["startingTimestamp"] == "1475280000000"
+
+
 def test_short_lines_are_kept_beside_the_export(spark, tmp_path):
     folder = write_tables(spark, user_lines=lines_table("u.csv", ["1,20,01,2016-08-01,5", "2,30"]),
                           order_lines=lines_table("o.csv", ["uid,buy_time,price,qty,cate_id,discount", "1,2016-08-03,9,1,7,1", "1,2016-08-04,9"]))
