@@ -3,8 +3,9 @@
 Every paragraph gives points, for its length and its commas, to the elements
 around it: all of them to the nearest, half to the next, then a third, and so
 on.  An element's points are discounted by the share of its text that stands
-in links.  The element with the most points holds the article; siblings with
-a comparable score belong to it too.
+in links.  The element with the most points lies in the article, which then
+reaches as far as the enclosing article or main element.  On a page without
+one it reaches to the headline and the sections beside that element.
 """
 
 from __future__ import annotations
@@ -35,13 +36,17 @@ _AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_NO_HEADING = "h7"
+
 
 class _Element:
-    __slots__ = ("around", "inside", "linked", "parent", "points", "tag", "text")
+    __slots__ = ("around", "heading", "inside", "linked", "parent", "points", "tag", "text")
 
     def __init__(self, tag: str, parent: _Element | None, around: bool) -> None:
         self.tag, self.parent, self.around = tag, parent, around
         self.points, self.text, self.linked = 0.0, 0, 0
+        self.heading = _NO_HEADING  # the highest one in it
         self.inside = tag in ("article", "main") or bool(parent and parent.inside)
 
 
@@ -107,8 +112,32 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     return found
 
 
+def _whole_article(best: _Element, headline: str) -> list[_Element]:
+    """The elements from ``best`` up to the one that holds the whole article.
+
+    That one is the outermost article element around ``best``, or else the
+    outermost main element.  Without either it is the first one that holds a
+    heading of the level ``headline`` and more text than ``best``.
+    """
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    for tag in ("article", "main"):
+        ends = [i for i, e in enumerate(path) if e.tag == tag]
+        if ends:
+            return path[:ends[-1] + 1]
+    end = next((i for i, e in enumerate(path) if e.heading <= headline and e.text > best.text), len(path) - 1)
+    return path[:end + 1]
+
+
 def article_text(page: str | None) -> str:
-    """The article's blocks, in page order, joined by an empty line; "" if there are none."""
+    """The article's blocks, in page order, joined by an empty line; "" if there are none.
+
+    All blocks of the article's element stay, but for those marked as
+    surroundings.  Where no article or main element sets its limits, lists of
+    links without a heading are left out too.  A headline above the article's
+    element is kept with all that follows it.
+    """
     blocks = _blocks(page or "")
     candidates: dict[int, _Element] = {}
     for element, text, linked in blocks:
@@ -119,22 +148,40 @@ def article_text(page: str | None) -> str:
             node.points += points / share
             node.text += len(text)
             node.linked += linked
+            if element.tag in _HEADINGS:
+                node.heading = min(node.heading, element.tag)
             node, share = node.parent, share + 1
     if not candidates:
         return ""
     score = lambda e: e.points * (1 - e.linked / max(e.text, 1)) * (2 if e.tag in ("article", "main") else 1)
     best = max(candidates.values(), key=score)
-    kept = {id(best)} | {k for k, e in candidates.items()
-                         if e.parent is best.parent and score(e) >= max(10, 0.2 * score(best))}
+    headline = min(e.heading for e in candidates.values())
+    path = _whole_article(best, headline)
+    whole = path[-1]
+    # Articles are at times split: siblings with a comparable score belong to them.
+    kept = {id(e) for e in path} | {k for k, e in candidates.items()
+                                    if e.parent is whole.parent and score(e) >= max(10, 0.2 * score(best))}
+    open_ended = set() if whole.tag in ("article", "main") else {id(e) for e in path[1:]}
 
     def belongs(element: _Element, text: str, linked: int) -> bool:
-        beside = element.tag == "p" and element.parent is best.parent and len(text) > 80 and linked < len(text) / 4
+        beside = element.tag == "p" and element.parent is whole.parent and len(text) > 80 and linked < len(text) / 4
         node: _Element | None = element
+        branch = element
         while node and id(node) not in kept:
-            node = node.parent
+            branch, node = node, node.parent
+        if node and id(node) in open_ended and branch.heading == _NO_HEADING and branch.linked > 0.8 * branch.text:
+            return False
         return beside or node is not None
 
-    return "\n\n".join(text for element, text, linked in blocks if belongs(element, text, linked))
+    chosen = [belongs(*block) for block in blocks]
+    first = chosen.index(True)
+    if whole.heading > headline:
+        # Outside of a main element it is the site's name if the article has headings of its own.
+        above = [i for i, (element, _, _) in enumerate(blocks[:first])
+                 if element.tag == headline and (element.inside or whole.heading == _NO_HEADING)]
+        first = above[-1] if above else first
+        chosen[first:chosen.index(True)] = [True] * (chosen.index(True) - first)
+    return "\n\n".join(text for (_, text, _), stays in zip(blocks, chosen, strict=True) if stays)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

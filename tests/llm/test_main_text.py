@@ -16,6 +16,20 @@ def test_article_without_its_surroundings():
     assert article_text(PAGE) == "\n\n".join(["Title", PARAGRAPHS[0], "A & B in bold and a link.", "one", "two"])
 
 
+def test_nested_and_split_articles_stay_whole():
+    long = "".join(f"<p>{'word ' * 75}a, b, c, {i}.</p>" for i in range(5))
+    kept = lambda page: [t if len(t) < 99 else "long" for t in article_text(page).split("\n\n")]
+    assert kept(f"<article><h1>Title</h1><p>Lead.</p><div><div>{long}</div></div></article>") == ["Title", "Lead.", *["long"] * 5]
+    assert kept(f"<main><h1>Title</h1><p>Lead.</p><article>{long}</article></main>") == ["Title", "Lead.", *["long"] * 5]
+    assert kept(f"<div><h1>Site</h1></div><article><h2>Title</h2>{long}</article>") == ["Title", *["long"] * 5]
+    # Without an article element: short sections stay, links and marked surroundings do not.
+    page = (f"<body><div><a href='/'>Home</a> <a href='/b'>More</a></div><div><h1>Title</h1><section>{long}</section>"
+            "<section><p>Short end.</p></section><div class='related'><p>Other pages</p></div></div><div>Imprint</div></body>")
+    assert kept(page) == ["Title", *["long"] * 5, "Short end."]
+    assert kept(page.replace("<h1>Title</h1>", "").replace("<section>", "<section><h2>Part</h2>")) == [
+        "Part", *["long"] * 5, "Part", "Short end."]
+
+
 def test_broken_and_odd_pages():
     assert article_text(None) == article_text("") == article_text("<nav><a href='/'>x</a></nav>") == ""
     assert article_text("plain text, no markup") == "plain text, no markup"
