@@ -94,28 +94,25 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, s
 
     Both inputs have ``vec_id`` and ``vector`` (an array of whole numbers as
     doubles, whose products stay below 2**53); all other columns are ignored.
-    Rows with a NULL id, a NULL or empty vector, or another length than the
-    longest one take no part.  Equal scores go to the smaller id; rows
-    that repeat an id count once, with their greatest vector.  Returns
-    ``query_id, rank, vec_id, score``, fewer than ``k`` rows a query only if
-    there are no more vectors.
+    Rows with a NULL id or a NULL or empty vector take no part.  Only vectors
+    of equal length have an inner product, so each length is searched on its
+    own.  Equal scores go to the smaller id; rows that repeat an id count once,
+    with their greatest vector.  Returns ``query_id, rank, vec_id, score``,
+    fewer than ``k`` rows a query only if there are no more vectors of its length.
 
     Shards and query blocks grow in number, never in size.  Each pair of them
     is one small search, and only ``k`` rows a query leave it.
     """
     spark = vectors.sparkSession
     tidy = lambda df: (df.select(F.col("vec_id").cast("long"), "vector").where("vec_id is not null and size(vector) > 0")
-                       .groupBy("vec_id").agg(F.max("vector").alias("vector")))
-    size = vectors.agg(F.max(F.size("vector")).alias("dims"), F.count(F.lit(1)).alias("n")).first()
-    asked = queries.agg(F.count(F.lit(1))).first()[0]
-    shards, blocks = -(-size["n"] // shard_rows) or 1, -(-asked // block_rows) or 1
-    fits = F.size("vector") == (size["dims"] or 0)
+                       .groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("dims", F.size("vector")))
+    shards, blocks = -(-vectors.count() // shard_rows) or 1, -(-queries.count() // block_rows) or 1
     home = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(shards)).cast("int")
-    stored = tidy(vectors).where(fits).select(
-        "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
+    stored = tidy(vectors).select(
+        "vec_id", "vector", "dims", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    asking = tidy(queries).where(fits).select(
-        "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), home.alias("home"),
+    asking = tidy(queries).select(
+        "vec_id", "vector", "dims", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), home.alias("home"),
         F.lit(float("-inf")).alias("floor"))
 
     def search(held: pa.Table, block: pa.Table) -> pa.Table:
@@ -130,7 +127,7 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, s
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
     def searched(by_query: DataFrame) -> DataFrame:
-        return (stored.groupBy("shard", "block").cogroup(by_query.groupBy("shard", "block"))
+        return (stored.groupBy("shard", "block", "dims").cogroup(by_query.groupBy("shard", "block", "dims"))
                 .applyInArrow(search, "query_id long, vec_id long, score long"))
 
     first = searched(asking.withColumn("shard", F.col("home")))

@@ -33,3 +33,12 @@ def test_unusable_vectors_and_small_tables(spark):
     got = largest_inner_products(df, df.where("vec_id = 0")).collect()
     assert [tuple(r) for r in got] == [(0, 1, 5, 128 * 256 - 256)]
     assert largest_inner_products(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_every_length_is_searched_on_its_own(spark):
+    vectors = {i: [float(i % 7), float(i % 3)] for i in range(60)} | {i: [float(i), 1.0, 2.0] for i in range(60, 63)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<double>")
+    got = largest_inner_products(df, df.where("vec_id % 20 = 0"), k=5, shard_rows=20, block_rows=2)
+    expected = [row for n, asked in ((2, [0, 20, 40]), (3, [60]))
+                for row in _expected({i: v for i, v in vectors.items() if len(v) == n}, asked, 5)]
+    assert sorted(tuple(r) for r in got.collect()) == expected
