@@ -9,14 +9,21 @@ one by one.  All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.llm.shared import written
 
-# Selected word positions of each seed.
-MASKS = ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6))
-_SPAN = 1 + max(map(max, MASKS))
+# Selected word positions of each seed, by the least and the greatest number of words in a passage.  Wherever a fifth
+# of the words is replaced, one seed selects none of them; short passages need seeds of fewer words for that.
+SEEDS = (
+    (7, 11, ((0, 1, 2, 3), (0, 3, 4, 5))),
+    (12, 1 << 30, ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 4, 5, 6))),
+)
+_SHORTEST = min(least for least, _, _ in SEEDS)
 # Benchmark seeds up to this number (about 24 bytes each) are sent to every task; more are joined by shuffle.
 _BROADCAST_SEEDS = 1_000_000
 
@@ -27,12 +34,13 @@ def word_codes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(rows: DataFrame, codes: str, *ids: str) -> DataFrame:
-    """One row for each mask and position: ``ids``, the word position ``at`` and the ``seed``."""
+def _seeds(rows: DataFrame, codes: str, masks: Sequence[tuple[int, ...]], *ids: str) -> DataFrame:
+    """One row for each mask and position: ``ids``, the word position ``at`` and the ``seed``, NULL beyond the last word."""
     # The shifted copies stand side by side, so every position is one flat row of its next words.
-    shifted = [F.slice(F.col(codes), i + 1, F.greatest(F.size(codes) - _SPAN + 1, F.lit(0))).alias(f"w{i}") for i in range(_SPAN)]
+    shifted = [F.slice(F.col(codes), i + 1, F.size(codes)).alias(f"w{i}") for i in range(1 + max(map(max, masks)))]
     flat = rows.select(*ids, F.posexplode(F.arrays_zip(*shifted)).alias("at", "w"))
-    seeds = F.array(*[F.xxhash64(F.lit(k), *[F.col(f"w.w{i}") for i in mask]) for k, mask in enumerate(MASKS)])
+    seed = lambda mask: F.xxhash64(F.lit(sum(1 << i for i in mask)), *[F.col(f"w.w{i}") for i in mask])
+    seeds = F.array(*[F.when(F.col(f"w.w{mask[-1]}").isNotNull(), seed(mask)) for mask in masks])
     return flat.select(*ids, "at", F.explode(seeds).alias("seed"))
 
 
@@ -50,12 +58,19 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, percent:
     once; rows of one ``doc_id`` with different texts are told apart by
     ``text_hash`` (xxhash64 of the text).  Other columns are ignored.
     """
-    coded = items.select("item_id", word_codes(F.col("text")).alias("item")).where(F.size("item") >= _SPAN).distinct()
-    known = written(_seeds(coded, "item", "item_id").select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "benchmark-seeds")
+    coded = items.select("item_id", word_codes(F.col("text")).alias("item")).where(F.size("item") >= _SHORTEST).distinct()
+    width = F.least(F.size("item"), F.lit(window))
+    widths = [r[0] for r in coded.select(width).distinct().collect()]
+    # Documents get only the seeds that some item has.
+    used = [kind for kind in SEEDS if any(kind[0] <= n <= kind[1] for n in widths)] or SEEDS[:1]
+    seeds = reduce(DataFrame.unionByName, [_seeds(coded.where(width.between(least, most)), "item", masks, "item_id")
+                                           for least, most, masks in used])
+    known = written(seeds.where("seed is not null").select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "benchmark-seeds")
     known = F.broadcast(known) if known.count() <= _BROADCAST_SEEDS else known
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     texts = docs.select("doc_id", text_hash.alias("text_hash"), "text")
-    hits = (_seeds(texts.select("doc_id", "text_hash", word_codes(F.col("text")).alias("words")), "words", "doc_id", "text_hash")
+    hits = (_seeds(texts.select("doc_id", "text_hash", word_codes(F.col("text")).alias("words")), "words",
+                   [mask for _, _, masks in used for mask in masks], "doc_id", "text_hash")
             .join(known, "seed")
             .select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = written(hits, "seed-hits").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item_id", "shift")
@@ -71,7 +86,6 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, percent:
     # Words before the document's start agree with nothing.
     beside = lambda i: F.get("words", i + F.least(F.col("shift"), F.lit(0)))
     same = F.transform("item", lambda code, i: F.when(code == beside(i), 1).otherwise(0))
-    width = F.least(F.size("item"), F.lit(window))
     agree = lambda start: F.aggregate(F.slice("same", start, width), F.lit(0), lambda total, x: total + x)
     found = F.exists(F.sequence(F.lit(1), F.size("item") - width + 1), lambda start: agree(start) * 100 >= width * percent)
     return (near.join(coded, "item_id").select("doc_id", "text_hash", "item_id", "item", same.alias("same")).where(found)

@@ -1,5 +1,7 @@
 """Benchmark passages in invented documents, whole, edited, partial and by chance."""
 
+from itertools import combinations
+
 from ordertrail.llm.decontaminate import find_passages, without_passages
 
 from .corpus import DOCS, rows, words
@@ -31,6 +33,14 @@ def test_finds_leaks_and_leaves_clean_documents(spark):
     assert sorted((r.doc_id, r.text or "") for r in left.collect()) == sorted((i, t or "") for i, t in clean.items())
 
 
+def test_finds_replaced_words_in_all_places(spark):
+    items = [(n, " ".join(f"{n}x{i}" for i in range(n))) for n in range(7, 15)]
+    edited = [(n, _edited(text, places)) for n, text in items for places in combinations(range(n), min(n, 13) // 5)]
+    docs = spark.createDataFrame(rows([(k, f"before {text} after") for k, (_, text) in enumerate(edited)]), DOCS)
+    found = find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, n) for k, (n, _) in enumerate(edited)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame(rows({1: "a b c"}), DOCS), spark.createDataFrame([], "item_id long, text string")
     assert find_passages(docs, items).count() == 0
