@@ -19,18 +19,26 @@ from ordertrail.llm.shared import written
 
 # Selected word positions of each seed, by the least and the greatest number of words in a passage.  Wherever a fifth
 # of the words is replaced, one seed selects none of them; short passages need seeds of fewer words for that.
+# Passages of fewer than _EDITED words are found whole only.
+_EDITED = 7
 SEEDS = (
-    (7, 11, ((0, 1, 2, 3), (0, 3, 4, 5))),
+    *((n, n, (tuple(range(n)),)) for n in range(1, _EDITED)),
+    (_EDITED, 11, ((0, 1, 2, 3), (0, 3, 4, 5))),
     (12, 1 << 30, ((0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 4, 5, 6))),
 )
-_SHORTEST = min(least for least, _, _ in SEEDS)
+# Scripts written without spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # Benchmark seeds up to this number (about 24 bytes each) are sent to every task; more are joined by shuffle.
 _BROADCAST_SEEDS = 1_000_000
 
 
 def word_codes(text: Column) -> Column:
-    """Hashes of a text's words: runs of letters and digits, in lower case."""
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Hashes of a text's words: runs of letters and digits, in lower case.
+
+    In scripts without spaces every character is a word.
+    """
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $0 ")
+    words = F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
@@ -53,26 +61,31 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, percent:
     ``doc_id, text_hash, item_id`` with ``n_equal``, the number of the item's
     words that agree in the best position.
 
-    NULL and empty texts hold nothing.  Items of fewer than seven words are too
-    short to tell a leak from chance and are left out.  Repeated rows are found
-    once; rows of one ``doc_id`` with different texts are told apart by
-    ``text_hash`` (xxhash64 of the text).  Other columns are ignored.
+    NULL and empty texts hold nothing.  Items of fewer than seven words are
+    found only where all their words agree; such a hit can be chance, most of
+    all for a single common word.  Repeated rows are found once; rows of one
+    ``doc_id`` with different texts are told apart by ``text_hash`` (xxhash64 of
+    the text).  Other columns are ignored.
     """
-    coded = items.select("item_id", word_codes(F.col("text")).alias("item")).where(F.size("item") >= _SHORTEST).distinct()
+    coded = items.select("item_id", word_codes(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
     width = F.least(F.size("item"), F.lit(window))
     widths = [r[0] for r in coded.select(width).distinct().collect()]
     # Documents get only the seeds that some item has.
     used = [kind for kind in SEEDS if any(kind[0] <= n <= kind[1] for n in widths)] or SEEDS[:1]
     seeds = reduce(DataFrame.unionByName, [_seeds(coded.where(width.between(least, most)), "item", masks, "item_id")
+                                           .withColumn("whole", F.lit(most < _EDITED))
                                            for least, most, masks in used])
-    known = written(seeds.where("seed is not null").select("item_id", F.col("at").alias("item_at"), "seed").distinct(), "benchmark-seeds")
+    known = written(seeds.where("seed is not null").select("item_id", F.col("at").alias("item_at"), "seed", "whole").distinct(), "benchmark-seeds")
     known = F.broadcast(known) if known.count() <= _BROADCAST_SEEDS else known
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     texts = docs.select("doc_id", text_hash.alias("text_hash"), "text")
     hits = (_seeds(texts.select("doc_id", "text_hash", word_codes(F.col("text")).alias("words")), "words",
-                   [mask for _, _, masks in used for mask in masks], "doc_id", "text_hash")
+                   list(dict.fromkeys(mask for _, _, masks in used for mask in masks)), "doc_id", "text_hash")
             .join(known, "seed")
-            .select("doc_id", "text_hash", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
+            .select("doc_id", "text_hash", "item_id", "whole", (F.col("at") - F.col("item_at")).alias("shift"))
+            # One place is enough for an item found whole.
+            .groupBy("doc_id", "text_hash", "item_id", F.when(~F.col("whole"), F.col("shift")).alias("place"))
+            .agg(F.min("shift").alias("shift")))
     hits = written(hits, "seed-hits").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item_id", "shift")
 
     # Only texts with a hit are read again; each is coded once, whatever the number of its hits.

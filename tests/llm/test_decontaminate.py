@@ -20,13 +20,14 @@ def _around(part, seed):
 def test_finds_leaks_and_leaves_clean_documents(spark):
     one, two = ITEMS[0][1], ITEMS[1][1]
     leaks = {10: _around(one, 10), 11: one, 12: _around(_edited(one, {3, 10, 17, 24}), 12), 13: _around(two.upper().replace(" ", ", "), 14),
-             14: " ".join(one.split()[15:]), 15: " ".join(one.split()[:14] + words(50, 16)), 16: " ".join(words(9000, 17)) + " " + one}
+             14: " ".join(one.split()[15:]), 15: " ".join(one.split()[:14] + words(50, 16)), 16: " ".join(words(9000, 17)) + " " + one,
+             25: "too short"}
     clean = {20: _around(_edited(one, set(range(0, 30, 3))), 20), 21: " ".join(words(500, 22)), 22: "", 23: None,
-             24: _around(" ".join(one.split()[:8]), 24), 25: "too short"}
+             24: _around(" ".join(one.split()[:8]), 24), 26: "too long, short"}
     docs = spark.createDataFrame(rows([*leaks.items(), *clean.items(), (10, leaks[10]), (20, leaks[11]), (None, one)]), DOCS)
     items = spark.createDataFrame(ITEMS, "item_id long, text string")
     found = find_passages(docs, items).collect()
-    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 1), *[(i, 2 if i == 13 else 1) for i in leaks], (20, 1)]
+    assert sorted((r.doc_id or 0, r.item_id) for r in found) == [(0, 1), *sorted([*[(i, {13: 2, 25: 3}.get(i, 1)) for i in leaks], (20, 1)])]
     assert {r.n_equal for r in found if r.doc_id == 12} == {26}
     left = without_passages(docs, items)
     assert left.columns == docs.columns
@@ -41,6 +42,15 @@ def test_finds_replaced_words_in_all_places(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, n) for k, (n, _) in enumerate(edited)]
 
 
+def test_finds_short_items_and_scripts_without_spaces(spark):
+    items = [(1, "Yes"), (2, "one two three four five six"), (3, "今天天气很好我们去公园"), (4, "สวัสดีครับ"), (5, "a b a b")]
+    docs = {1: "yes, yes and yes", 2: "so one two, three four five six.", 3: "他说今天天气很好我们去公园吧", 4: "他说今天天气不好我们去公园吧",
+            5: "พูดว่าสวัสดีครับทุกคน", 6: "x a b a b a b", 7: "one two three four five seven", 8: "今天很好", 9: "yesterday a b a"}
+    found = find_passages(spark.createDataFrame(rows(docs), DOCS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.n_equal) for r in found.collect()) == [
+        (1, 1, 1), (2, 2, 6), (3, 3, 11), (4, 3, 10), (5, 4, 7), (6, 5, 4)]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame(rows({1: "a b c"}), DOCS), spark.createDataFrame([], "item_id long, text string")
     assert find_passages(docs, items).count() == 0
