@@ -302,11 +302,13 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest ``doc_id`` of every group of linked ones.
 
-    Groups are those of ``link_documents``.  Repeated rows leave one; rows
-    without ``doc_id`` cannot be told apart and all stay.
+    Groups are those of ``link_documents``.  Repeated rows leave one.  Rows
+    without ``doc_id`` are told apart by their text; one of them stays only if
+    its group has no smaller id.
     """
     row = F.xxhash64(F.coalesce("text", F.lit("")))
-    linked = link_documents(docs.select("doc_id", "text", row.alias("row")), size, percent)
+    # Ids made from texts lie from 2**62 up, so documents with an id of their own go first.
+    own = F.coalesce("doc_id", F.shiftrightunsigned(row, 2) + F.lit(1 << 62))
+    linked = link_documents(docs.select(own.alias("doc_id"), "text", row.alias("row")), size, percent)
     chosen = linked.where("doc_id = component_id").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
-    with_id = docs.where("doc_id is not null").join(chosen, (F.col("doc_id") == F.col("_id")) & (row == F.col("_row")), "left_semi")
-    return with_id.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    return docs.join(chosen, (own == F.col("_id")) & (row == F.col("_row")), "left_semi").dropDuplicates(["doc_id", "text"])

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ordertrail.llm import shingle_join
-from ordertrail.llm.shingle_join import link_documents
+from ordertrail.llm.shingle_join import link_documents, one_of_each_group
 
 from .corpus import DOCS, rows, words
 
@@ -96,3 +96,11 @@ def test_rows_without_id_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in link_documents(docs).collect())
     assert got == [(0, 1, 0), (0, 2, 7), (7, 2, 7), (8, 0, 8)]
     assert link_documents(docs.limit(0)).count() == 0
+
+
+def test_one_of_each_group_stays_with_and_without_ids(spark):
+    one, two, three = (" ".join(words(60, seed, 10**6)) for seed in (1, 2, 3))
+    docs = [(None, one), (None, one), (None, one + " end"), (5, two), (None, two), (None, two + " end"), (None, three), (6, three + " end"), (7, three)]
+    left = one_of_each_group(spark.createDataFrame(rows(docs), DOCS)).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 5, 6]
+    assert [r.text.removesuffix(" end") for r in left if r.doc_id is None] == [one]
