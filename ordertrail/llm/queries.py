@@ -12,6 +12,7 @@ from ordertrail.llm import (
     line_dedup,
     main_text,
     nearest,
+    ranked_search,
     repeated_spans,
     shingle_join,
     toxicity,
@@ -103,3 +104,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a passage of a benchmark item, with the item."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return decontaminate.find_passages(docs, _read(spark, folder, "benchmark")).select("doc_id", "item_id", "n_equal")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return ranked_search.rank_documents(docs, _read(spark, folder, "benchmark"), k=50)

@@ -20,12 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.llm.shared import written
-from ordertrail.llm.words import byte_slices
+from ordertrail.llm.words import byte_slices, text_bytes
 
 _WIDTHS = (4, 6)
 _BITS = 20
@@ -48,11 +47,7 @@ def text_features(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np
     space before it, with A-Z in lower case.  ``chosen`` (one flag a feature id)
     limits what is returned.
     """
-    texts = pc.fill_null(texts, "")
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = texts.buffers()[2]
-    raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.empty(0, np.uint8)
-    offsets = offsets - offsets[0]
+    raw, offsets = text_bytes(texts)
     n = len(raw)
     padded = np.full(n + 8, 32, np.uint8)
     padded[:n] = np.where((raw >= 65) & (raw <= 90), raw + 32, np.where((raw >= 9) & (raw <= 13), 32, raw))

@@ -1,7 +1,9 @@
 """Words of many texts at once, as 64-bit hashes in numpy arrays.
 
-Words are runs of bytes other than ASCII white space (space, tab, line feed,
-vertical tab, form feed, carriage return).
+There are two kinds of words.  ``SPACED`` ones are runs of bytes other than
+ASCII white space (space, tab, line feed, vertical tab, form feed, carriage
+return).  ``ALPHANUMERIC`` ones are runs of ASCII letters and digits and of
+all characters beyond ASCII.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_WORD = np.ones(256, dtype=bool)
-_WORD[[9, 10, 11, 12, 13, 32]] = False
+SPACED = np.ones(256, dtype=bool)
+SPACED[[9, 10, 11, 12, 13, 32]] = False
+ALPHANUMERIC = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
@@ -32,6 +35,18 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 <<
                 yield batch.slice(a, b - a)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, one after the other, and each text's first byte in them (plus the end).
+
+    ``texts`` may have any Arrow string type; a NULL text is empty.
+    """
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+    data = texts.buffers()[2]
+    raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.empty(0, np.uint8)
+    return raw, offsets - offsets[0]
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others."""
     x = x ^ (x >> np.uint64(33))
@@ -42,21 +57,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, kind: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, text after text, and each text's first index in them (plus the end).
 
     With ``lower``, A-Z count as a-z.  A NULL text has no words.
     """
-    texts = pc.fill_null(texts, "")
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    data = texts.buffers()[2]
-    raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if data else np.empty(0, np.uint8)
-    offsets = offsets - offsets[0]
+    raw, offsets = text_bytes(texts)
     n = len(raw)
     padded = np.zeros(n + 8, np.uint8)
     padded[:n] = _LOWER[raw] if lower else raw
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = _WORD[raw]
+    inside[1:-1] = kind[raw]
     starts, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < n)]  # words end where a text does
     starts[edges] = inside[1:-1][edges]
