@@ -17,6 +17,7 @@ from ordertrail.llm import (
     shingle_join,
     toxicity,
     url_rules,
+    vector_codes,
 )
 from ordertrail.session import table_path
 
@@ -110,3 +111,9 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return ranked_search.rank_documents(docs, _read(spark, folder, "benchmark"), k=50)
+
+
+def vector_codebook_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as the indexes of its four parts in codebooks of 256 entries."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    return vector_codes.compress_vectors(vectors, parts=4, entries=256, rounds=4)
