@@ -9,6 +9,8 @@ from ordertrail.llm import (
     bpe,
     curve_shards,
     decontaminate,
+    license_scan,
+    license_templates,
     line_dedup,
     main_text,
     nearest,
@@ -29,6 +31,13 @@ URL_RULES = (
     url_rules.Rule("block", "net/fr/"),
 )
 
+LICENSE_PHRASES = {
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "cc by": "cc-by",
+    "mit license": "mit",
+}
+
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
@@ -117,3 +126,9 @@ def vector_codebook_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector as the indexes of its four parts in codebooks of 256 entries."""
     vectors = _read(spark, folder, "embeddings").select("vec_id", "embedding", "label")
     return vector_codes.compress_vectors(vectors, parts=4, entries=256, rounds=4)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document says about licenses: known phrases, and the wording of whole licenses and notices."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return license_scan.scan_licenses(docs, LICENSE_PHRASES, license_templates.TEMPLATES)

@@ -117,7 +117,7 @@ def fit_codebooks(vectors: DataFrame, parts: int, entries: int, rounds: int, sid
 
 
 def compress_vectors(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int = 4, scale: int = 1024,
-                     side: int = 64) -> DataFrame:
+                     side: int = 32) -> DataFrame:
     """Replace ``embedding`` by ``code``, the indexes of its parts' nearest codebook entries.
 
     Components count as ``floor(scale * x)``, and ``side`` is the width of a
