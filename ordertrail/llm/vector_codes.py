@@ -27,7 +27,7 @@ from ordertrail.llm.shared import written
 # Whole-number components stay below this, so that squared distances are exact.
 _LARGEST = 1 << 24
 # Cells remembered by one task for each part position.
-_REMEMBERED = 200_000
+_REMEMBERED = 50_000
 _SLICE = 4096
 
 
