@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertrail.sources import read_counter_store, read_user_dim
 from ordertrail.sources.tables import TOPIC_SCHEMA
 from ordertrail.streaming.counters import CounterTable, run_statistics, run_until
-from ordertrail.streaming.sources import message_stream, skipped_offsets
+from ordertrail.streaming.sources import message_stream, first_offsets
 
 
 def _stream(spark: SparkSession, source: str, start: str, per_batch: int | None) -> DataFrame:
@@ -19,11 +19,11 @@ def _stream(spark: SparkSession, source: str, start: str, per_batch: int | None)
     return message_stream(spark, source, topic, start, per_batch)
 
 
-def _skipped(spark: SparkSession, source: str, start: str) -> DataFrame | None:
-    """What the counters leave out of stored records; a broker starts its stream at the right offsets itself."""
+def _starts(spark: SparkSession, source: str, start: str) -> DataFrame | None:
+    """Where the counters start in stored records; a broker starts its stream at the right offsets itself."""
     if source.startswith("kafka://") or start == "earliest":
         return None
-    return skipped_offsets(spark.read.schema(TOPIC_SCHEMA).parquet(source), start)
+    return first_offsets(spark.read.schema(TOPIC_SCHEMA).parquet(source), start)
 
 
 def serve(spark: SparkSession, clicks: str, orders: str, tables: str, state: str, stop: Event,
@@ -38,7 +38,7 @@ def serve(spark: SparkSession, clicks: str, orders: str, tables: str, state: str
     when both topics have nothing new.
     """
     table = CounterTable(spark, f"{state}/counters")
-    table.open(read_counter_store(spark, tables), _skipped(spark, clicks, start), _skipped(spark, orders, start))
+    table.open(read_counter_store(spark, tables), _starts(spark, clicks, start), _starts(spark, orders, start))
     run_until(stop, run_statistics(_stream(spark, clicks, start, per_batch), _stream(spark, orders, start, per_batch), table,
                                    lambda: read_user_dim(spark, tables), f"{state}/checkpoints", interval), once_read)
     return table

@@ -6,10 +6,10 @@ from threading import Event, Thread
 from ordertrail.operators.messages import order_amounts, order_problems
 from ordertrail.plans.export import user_order_export
 from ordertrail.plans.streams import statistics_service
-from ordertrail.streaming.counters import CounterTable
+from ordertrail.streaming.counters import CounterTable, start_counter, stop_gracefully
 from ordertrail.streaming.publish import publish
 from ordertrail.streaming.service import serve
-from ordertrail.streaming.sources import kafka_start
+from ordertrail.streaming.sources import kafka_start, topic_file_stream
 from tests.tables import lines_table, topic_table, write_tables
 
 
@@ -47,6 +47,39 @@ def test_counters_stop_while_data_arrives_and_go_on(spark, tmp_path):
     assert _totals(spark, state) == want
 
 
+def test_counters_stop_after_the_current_batch_under_a_backlog(spark, tmp_path):
+    tables = write_tables(spark, result_store=([], "result_key string, result_value string"))
+    path = str(tmp_path / "clicks")
+    for i in range(40):
+        publish(spark.createDataFrame([(f"{i}.csv", 0, "u", "t,a")], "file string, line_no long, key string, value string"), "t_click", path)
+
+    def counter(least_seconds):
+        table = CounterTable(spark, str(tmp_path / "counters"))
+        table.open(spark.read.parquet(f"{tables}/result_store.parquet"))
+        write = table.click_sink()
+
+        def slow(batch, batch_id):
+            time.sleep(least_seconds)
+            write(batch, batch_id)
+
+        return table, slow
+
+    table, slow = counter(2)
+    query = start_counter(topic_file_stream(spark, path, 1), slow, str(tmp_path / "checkpoint"), "1 second")
+    until = time.time() + 90
+    while not query.lastProgress and time.time() < until:
+        time.sleep(0.1)
+    asked = query.lastProgress["batchId"]
+    stop_gracefully([query])
+    assert not query.isActive and query.lastProgress["batchId"] <= asked + 2
+    (row,) = table.table().collect()
+    assert int(row.result_value) >= asked + 1
+    # The same checkpoint goes on with what is left, and nothing counts twice.
+    table, quick = counter(0)
+    start_counter(topic_file_stream(spark, path, 20), quick, str(tmp_path / "checkpoint"), None).awaitTermination()
+    assert [tuple(r) for r in table.table().collect()] == [("click+a", "40")]
+
+
 def test_start_applies_to_the_first_run_only(spark, tmp_path):
     clicks = topic_table("t_click", [("u", f"t,{page}") for page in "abcd"])  # one a second from 10:00:00 on
     stamped_early = [*clicks[0], ("u", "t,e", "t_click", 0, 4, clicks[0][0][5])]
