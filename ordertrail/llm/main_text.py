@@ -6,12 +6,18 @@ on.  An element's points are discounted by the share of its text that stands
 in links.  The element with the most points lies in the article, which then
 reaches as far as the enclosing article or main element.  On a page without
 one it reaches to the headline and the sections beside that element.
+
+Menus, sidebars, comments and the like are known by their tags and names.  But
+themes also give such names to elements around the whole page, so it is first
+decided in which of the marked areas the article stands, and what lies around
+that area counts as a plain wrapper.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,83 +39,157 @@ _AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|
                      r"comments?|disqus|replies|respond|menu|nav\w*|breadcrumbs?|share|sharing|social|related|"
                      r"recommended|newsletter|subscribe|popup|modal|footer|masthead|site-?header|page-?header|"
                      r"pagination|pager|widget|toolbar|complementary|contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
-_MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+_COMMENT = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+# Where markup starts: a comment, a declaration, or a tag with its name.
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*))")
+_TAG_STOP = re.compile("[>\"']")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _NO_HEADING = "h7"
 
 
+# Ancestors that a paragraph gives points to.
+_REACH = 6
+
+
 class _Element:
-    __slots__ = ("around", "heading", "inside", "linked", "parent", "points", "tag", "text")
+    __slots__ = ("area", "branch", "heading", "inside", "linked", "parent", "points", "tag", "text")
 
-    def __init__(self, tag: str, parent: _Element | None, around: bool) -> None:
-        self.tag, self.parent, self.around = tag, parent, around
+    def __init__(self, tag: str, parent: _Element | None, area: _Area) -> None:
+        self.tag, self.parent, self.area = tag, parent, area
         self.points, self.text, self.linked = 0.0, 0, 0
         self.heading = _NO_HEADING  # the highest one in it
         self.inside = tag in ("article", "main") or bool(parent and parent.inside)
+        self.branch: _Element | None = None
+
+
+class _Area:
+    """What lies in an element marked as surroundings, but in no marked element within it."""
+
+    __slots__ = ("article", "comments", "parent", "text", "wrapper")
+
+    def __init__(self, parent: _Area | None, wrapper: bool, comments: bool = False) -> None:
+        self.parent, self.comments = parent, comments
+        self.wrapper = wrapper  # it may turn out to hold the article
+        self.article = False  # it has an element or a headline as articles have
+        self.text = 0
+
+    def strength(self) -> int:
+        return self.text * (3 if self.article else 1)
+
 
+def _tag_end(page: str, at: int, last: dict[str, int]) -> int:
+    """Where the tag that is open at ``at`` ends, or -1; a quote without a partner is a plain character."""
+    while at <= last[">"]:
+        stop = _TAG_STOP.search(page, at)
+        if stop[0] == ">":
+            return stop.end()
+        at = page.index(stop[0], stop.end()) + 1 if stop.start() < last[stop[0]] else stop.end()
+    return -1
 
-def _blocks(page: str) -> list[tuple[_Element, str, int]]:
-    """The page's text blocks in order: enclosing element, text, characters in links."""
-    here = root = _Element("", None, False)
+
+def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int]]]:
+    """The page's elements, parents first, and its text blocks in order: enclosing element, text, characters in links."""
+    here = root = _Element("", None, _Area(None, True))
+    elements = [root]
     found: list[tuple[_Element, str, int]] = []
     parts: list[str] = []
-    links = linked = at = 0
+    open_tags: Counter[str] = Counter()
+    last = {c: page.rfind(c) for c in ">\"'"}
+    links = linked = at = start = 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
-        if text and not here.around:
+        if text:
             found.append((here, text, min(linked, len(text))))
         parts.clear()
         linked = 0
 
     while at < len(page):
         mark = _MARKUP.search(page, at)
-        text = page[at:mark.start() if mark else len(page)]
+        end = -1
+        if mark:
+            end = page.find("-->", mark.end()) if mark[1] else _tag_end(page, mark.end(), last)
+            if mark[1]:
+                end = end + 3 if end >= 0 else len(page)
+            elif end < 0:  # no tag after all
+                at = mark.end()
+                continue
+        text = page[start:mark.start() if mark else len(page)]
         if text:
             parts.append(text)
             linked += len(text) if links else 0
         if not mark:
+            start = len(page)
             break
-        at = mark.end()
-        tag = (mark[2] or "").lower()
+        at = start = end
+        tag = (mark[3] or "").lower()
         if not tag:
             continue
         if tag in _INLINE:
             if tag == "a":
-                links = 0 if mark[1] else 1
+                links = 0 if mark[2] else 1
             elif tag == "br":
                 parts.append(" ")
             continue
         close()
         links = 0
-        if mark[1]:  # an end tag closes its element and all that is open in it
-            node = here
-            while node is not root and node.tag != tag:
-                node = node.parent
-            here = node.parent if node is not root else here
+        if mark[2]:  # an end tag closes its element and all that is open in it
+            if open_tags[tag]:
+                while here.tag != tag:
+                    open_tags[here.tag] -= 1
+                    here = here.parent
+                open_tags[tag] -= 1
+                here = here.parent
             continue
         if tag in _VOID:
             continue
         if tag in _RAW:
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            ended = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
+            at = start = ended.end() if ended else len(page)
             continue
-        for ended in _CLOSES.get(tag, ()):
-            if here.tag == ended:
+        for closed in (*_CLOSES.get(tag, ()), "p"):
+            if here.tag == closed:
+                open_tags[closed] -= 1
                 here = here.parent
-        if here.tag == "p":
-            here = here.parent
-        if mark[3].endswith("/") and tag in ("svg", "path"):
+        attributes = page[mark.end():end - 1]
+        if attributes.endswith("/") and tag in ("svg", "path"):
             continue
-        names = " ".join("".join(x) for x in _NAMES.findall(mark[3]))
-        around = (here.around or tag in _DROPPED or tag == "header" and not here.inside
-                  or tag not in ("html", "body", "article", "main") and bool(_AROUND.search(names)))
-        here = _Element(tag, here, around)
+        names = " ".join("".join(x) for x in _NAMES.findall(attributes))
+        area = here.area
+        comments = bool(_COMMENT.search(names))
+        if tag in _DROPPED or tag == "header" and not here.inside:
+            area = _Area(area, tag == "form" and area.wrapper, comments)
+        elif tag not in ("html", "body", "article", "main") and _AROUND.search(names) or tag == "article" and comments:
+            area = _Area(area, area.wrapper, comments)
+        here = _Element(tag, here, area)
+        if tag in ("article", "main", "h1"):
+            area.article = True
+        elements.append(here)
+        open_tags[tag] += 1
+    if start < len(page):
+        parts.append(page[start:])
     close()
-    return found
+    return elements, _outside_surroundings(found, root.area)
+
+
+def _outside_surroundings(blocks: list[tuple[_Element, str, int]], page: _Area) -> list[tuple[_Element, str, int]]:
+    """The blocks of the area that holds the article, and of those around it."""
+    areas = {}
+    for element, text, linked in blocks:
+        element.area.text += len(text) - linked
+        areas[id(element.area)] = element.area
+    fit = [a for a in areas.values() if a.wrapper and (a.article or a.text >= 500 and not a.comments)]
+    chosen = max(fit, key=_Area.strength, default=page)
+    if chosen.strength() <= 3 * page.strength():
+        chosen = page
+    open_areas = set()
+    while chosen:
+        open_areas.add(id(chosen))
+        chosen = chosen.parent
+    return [block for block in blocks if id(block[0].area) in open_areas]
 
 
 def _whole_article(best: _Element, headline: str) -> list[_Element]:
@@ -138,24 +218,29 @@ def article_text(page: str | None) -> str:
     links without a heading are left out too.  A headline above the article's
     element is kept with all that follows it.
     """
-    blocks = _blocks(page or "")
-    candidates: dict[int, _Element] = {}
+    elements, blocks = _blocks(page or "")
     for element, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        node, share = element.parent if element.tag == "p" and element.parent else element, 1
-        while node:
-            candidates[id(node)] = node
-            node.points += points / share
-            node.text += len(text)
-            node.linked += linked
-            if element.tag in _HEADINGS:
-                node.heading = min(node.heading, element.tag)
-            node, share = node.parent, share + 1
+        element.text += len(text)
+        element.linked += linked
+        if element.tag in _HEADINGS:
+            element.heading = element.tag
+        node = element.parent if element.tag == "p" else element
+        for share in range(1, _REACH + 1):
+            if node:
+                node.points += points / share
+                node = node.parent
+    for element in reversed(elements):
+        if element.parent:
+            element.parent.text += element.text
+            element.parent.linked += element.linked
+            element.parent.heading = min(element.parent.heading, element.heading)
+    candidates = {id(e): e for e in elements if e.points}
     if not candidates:
         return ""
     score = lambda e: e.points * (1 - e.linked / max(e.text, 1)) * (2 if e.tag in ("article", "main") else 1)
     best = max(candidates.values(), key=score)
-    headline = min(e.heading for e in candidates.values())
+    headline = elements[0].heading
     path = _whole_article(best, headline)
     whole = path[-1]
     # Articles are at times split: siblings with a comparable score belong to them.
@@ -163,12 +248,14 @@ def article_text(page: str | None) -> str:
                                     if e.parent is whole.parent and score(e) >= max(10, 0.2 * score(best))}
     open_ended = set() if whole.tag in ("article", "main") else {id(e) for e in path[1:]}
 
+    # Each element's branch: what lies between it and the kept element around it.
+    for e in elements:
+        e.branch = e if id(e) in kept or not e.parent or id(e.parent) in kept else e.parent.branch
+
     def belongs(element: _Element, text: str, linked: int) -> bool:
         beside = element.tag == "p" and element.parent is whole.parent and len(text) > 80 and linked < len(text) / 4
-        node: _Element | None = element
-        branch = element
-        while node and id(node) not in kept:
-            branch, node = node, node.parent
+        branch = element.branch
+        node = branch if id(branch) in kept else branch.parent
         if node and id(node) in open_ended and branch.heading == _NO_HEADING and branch.linked > 0.8 * branch.text:
             return False
         return beside or node is not None

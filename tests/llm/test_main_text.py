@@ -1,5 +1,9 @@
 """Article extraction on small invented pages with known articles."""
 
+import time
+
+import pytest
+
 from ordertrail.llm.main_text import article_text, extract_main_text
 
 PARAGRAPHS = ["First, a paragraph with some words, commas, and enough length to count as text.", "A &amp; B\n  in <b>bold</b> and <a href='/x'>a link</a>."]
@@ -30,6 +34,27 @@ def test_nested_and_split_articles_stay_whole():
         "Part", *["long"] * 5, "Part", "Short end."]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content-sidebar-wrap">', '<div class="widget Blog">', '<form id="aspnetForm">', '<div class="has-sidebar">',
+    '<div class="article-share-wrap">', '<form id="aspnetForm"><div class="has-sidebar widget">'])
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_wrappers_named_like_surroundings_keep_the_article(wrapper, article):
+    paragraphs = [f"Paragraph {i} of the article, with some words, and more of them, to read." for i in range(5)]
+    inner = f"<{article}><h1>Title</h1>{''.join(f'<p>{p}</p>' for p in paragraphs)}</{article}>"
+    around = ("<div class='sidebar'><p>Side, bar, with, many, commas, here, to, score, and some more words.</p></div>"
+              "<div id='comments'><article class='comment-body'><p>I, as a reader, think, that, this, is, fine.</p></article></div>")
+    page = f"<html><body><header><h1>Site</h1></header>{wrapper}{inner}{around}</div></form><footer>Imprint</footer></body></html>"
+    assert article_text(page) == "\n\n".join(["Title", *paragraphs])
+
+
+def test_time_grows_with_the_page_only():
+    text = "<p>Some text, with commas, to read.</p>"
+    for piece in ("<div>", "<div></p>", '<div class="x>', "<a href='", "<", "<div><p>x", "</div>", "<!-", '<a "'):
+        start = time.process_time()
+        article_text(text + piece * 100_000)
+        assert time.process_time() - start < 30, piece
+
+
 def test_broken_and_odd_pages():
     assert article_text(None) == article_text("") == article_text("<nav><a href='/'>x</a></nav>") == ""
     assert article_text("plain text, no markup") == "plain text, no markup"
