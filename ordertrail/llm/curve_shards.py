@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.llm.shared import written
 from ordertrail.operators.export import global_index
 
 
@@ -58,11 +59,22 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 
 
 def text_rank(value: Column) -> Column:
-    """A number that sorts like the first seven bytes of a text."""
-    head = F.rpad(F.substring(F.hex(F.encode(value, "UTF-8")), 1, 14), 14, "0")
+    """A number that sorts like the first six bytes of a text: enough for short codes."""
+    head = F.rpad(F.substring(F.hex(F.encode(value, "UTF-8")), 1, 12), 12, "0")
     return F.conv(head, 16, 10).cast("double")
 
 
+def with_name_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """Add ``rank``, the place of ``column`` among its distinct values in byte order; NULL stays NULL.
+
+    The values are sorted by range, whatever their number, and stand in a
+    table of their own, which Spark sends to all tasks if it is small.
+    """
+    values = rows.select(F.col(column).alias("_name")).where("_name is not null").distinct()
+    ranks = written(global_index(values, ["_name"], "_rank").select("_name", F.col("_rank").alias(rank)), "name-ranks")
+    return rows.drop(rank).join(ranks, F.col(column) == F.col("_name"), "left").drop("_name")
+
+
 def shard_by_curve(rows: DataFrame, dimensions: Mapping[str, Column], shards: int, bits: int = 6,
                    tie_break: Sequence[str] = ()) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (from 0, without gaps) to every row.

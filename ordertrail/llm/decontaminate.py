@@ -107,7 +107,17 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, percent:
 
 
 def without_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage; all others stay as they are."""
-    found = find_passages(docs, items).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    """``docs`` without the documents that hold a benchmark passage; all others stay as they are.
+
+    The words of an item of fewer than seven words stand in many documents by
+    chance ("Yes" is one), so it drops only those that have no other words.
+    """
+    sized = items.select("item_id", "text", word_codes(F.col("text")).alias("_codes"))
+    found = (find_passages(docs, sized.where(F.size("_codes") >= _EDITED))
+             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
     own = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (own == F.col("_hash")), "left_anti")
+    left = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (own == F.col("_hash")), "left_anti")
+    short = sized.where(F.size("_codes").between(1, _EDITED - 1)).select(F.xxhash64("_codes").alias("_codes")).distinct()
+    if short.isEmpty():
+        return left
+    return left.join(short, F.xxhash64(word_codes(F.col("text"))) == F.col("_codes"), "left_anti")

@@ -55,7 +55,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents").select(
         "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
-    dimensions = {"source": curve_shards.text_rank(F.col("source")), "lang": curve_shards.text_rank(F.col("lang")),
+    docs = curve_shards.with_name_rank(docs, "source", "source_rank")
+    dimensions = {"source": F.col("source_rank"), "lang": curve_shards.text_rank(F.col("lang")),
                   "size": F.col("size")}
     placed = curve_shards.shard_by_curve(docs, dimensions, shards=8, tie_break=["text_crc32", "doc_id"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",

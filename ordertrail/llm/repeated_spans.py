@@ -25,7 +25,7 @@ from ordertrail.llm.words import byte_slices, mixed, window_hashes, word_hashes
 _ANCHOR = 8
 # Edges in one row at most: they are flagged in the bits of one long.
 _ROW = 60
-_PATHS = "anchor long, doc_id long, row int, start int, repeated long, low array<int>, high array<smallint>"
+_PATHS = "anchor long, doc_id long, row long, start int, repeated long, low array<int>, high array<smallint>"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -122,7 +122,9 @@ def cut_repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
 
     Runs are compared by 64 bits for the anchor and 48 for the run itself.
     """
-    row = F.hash(F.coalesce("text", F.lit("")))
+    # The texts tell rows without an id apart, and those that share one.
+    text = F.coalesce("text", F.lit(""))
+    row = F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.hash(text).cast("long"))
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row.alias("row"), "text")
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -242,7 +242,7 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     sized = written(docs.select(*light, "text").mapInArrow(numbered, schema), "set-sizes")
 
     # One text for each set of a cluster is enough for the search.
-    one = (sized.where("doc_id is not null").groupBy("_set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    one = (sized.select("doc_id", "_set", "n_shingles").where("doc_id is not null").groupBy("_set").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
            .join(clusters, F.col("_set") == F.col("node")).select("doc_id", "_set", "root", "n"))
     number = lambda total: F.ceil(F.sum(total) / _BLOCK).cast("int")
     blocks = one.groupBy("root").agg(number("n").alias("blocks"), F.count(F.lit(1)).alias("sets"))
@@ -293,8 +293,9 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
         asks = F.transform(upto("blocks"), lambda j: at(own, j, yes, no))
         more = searched(apart.join(asking, "root"), F.when(F.col("apart"), F.concat(held, asks)).otherwise(held))
         roots = written(connected_components(links.unionByName(more)), "components")
-    joined = sized.join(roots, F.col("_set") == F.col("node"), "left").withColumn("_set", F.coalesce("root", "_set"))
-    smallest = written(joined.where("_set is not null").groupBy("_set").agg(F.min("doc_id").alias("component_id")), "smallest")
+    roots = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+    joined = sized.join(roots, F.col("_set") == F.col("_node"), "left").withColumn("_set", F.coalesce("_root", "_set"))
+    smallest = written(joined.select("doc_id", "_set").where("_set is not null").groupBy("_set").agg(F.min("doc_id").alias("component_id")), "smallest")
     return (joined.join(smallest.withColumnRenamed("_set", "_part"), F.col("_set") == F.col("_part"), "left")
             .select(*light, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 

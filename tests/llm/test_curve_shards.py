@@ -5,7 +5,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from ordertrail.llm.curve_shards import hilbert_index, shard_by_curve, text_rank
+from ordertrail.llm.curve_shards import hilbert_index, shard_by_curve, text_rank, with_name_rank
 
 
 @pytest.mark.parametrize(("dims", "bits"), [(2, 3), (3, 2), (4, 1)])
@@ -35,3 +35,11 @@ def test_few_and_no_rows(spark):
     place = lambda x: shard_by_curve(x, {"source": text_rank(F.col("source"))}, 8, tie_break=["doc_id"]).collect()
     assert sorted(r.slot for r in place(df)) == [0, 0]
     assert place(df.limit(0)) == []
+
+
+def test_names_rank_by_all_of_their_bytes(spark):
+    names = ["source1", "source10", "source2", "source2", None, "", "é", "z", "source-of-a-very-long-name-b", "source-of-a-very-long-name-a"]
+    df = spark.createDataFrame([(i, n, "x") for i, n in enumerate(names)], "doc_id long, source string, place string").repartition(3)
+    order = sorted({n for n in names if n is not None}, key=str.encode)
+    got = with_name_rank(df, "source", "place").collect()
+    assert sorted((r.doc_id, r.place) for r in got) == [(i, None if n is None else order.index(n)) for i, n in enumerate(names)]

@@ -51,6 +51,13 @@ def test_finds_short_items_and_scripts_without_spaces(spark):
         (1, 1, 1), (2, 2, 6), (3, 3, 11), (4, 3, 10), (5, 4, 7), (6, 5, 4)]
 
 
+def test_short_items_drop_only_texts_that_say_nothing_else(spark):
+    docs = {1: "Yes, we know that.", 2: "yes", 3: "YES!", 4: "no yes", 5: "", 6: None, 7: "one two three four five six", 8: "one two three four five six seven"}
+    items = spark.createDataFrame([(1, "Yes"), (2, "one two three four five six"), (3, " ".join(words(20, 1)))], "item_id long, text string")
+    left = without_passages(spark.createDataFrame(rows(docs), DOCS), items)
+    assert sorted(r.doc_id for r in left.collect()) == [1, 4, 5, 6, 8]
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame(rows({1: "a b c"}), DOCS), spark.createDataFrame([], "item_id long, text string")
     assert find_passages(docs, items).count() == 0

@@ -104,3 +104,9 @@ def test_one_of_each_group_stays_with_and_without_ids(spark):
     left = one_of_each_group(spark.createDataFrame(rows(docs), DOCS)).collect()
     assert sorted(r.doc_id or 0 for r in left) == [0, 5, 6]
     assert [r.text.removesuffix(" end") for r in left if r.doc_id is None] == [one]
+
+
+def test_further_columns_may_have_any_name(spark):
+    text = " ".join(words(40, 1))
+    df = spark.createDataFrame([(i, text, "r", "n", 7, 8) for i in (3, 2)], "doc_id long, text string, root string, node string, n long, key int")
+    assert sorted(tuple(r) for r in link_documents(df).collect()) == [(i, "r", "n", 7, 8, len(set(zip(text.split(), text.split()[1:], text.split()[2:], strict=False))), 2) for i in (2, 3)]
