@@ -20,10 +20,10 @@ DECIMAL_SUM = DecimalType(38, 10)
 # A decimal number: optional sign, digits with an optional fraction, and
 # optional surrounding spaces.  Exponents, NaN and thousands separators are
 # not numbers here.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

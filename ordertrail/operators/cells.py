@@ -53,24 +53,25 @@ def incomplete_rows(cells: DataFrame, qualifiers: Sequence[str] = QUALIFIERS,
     ).where(F.col("present") < len(qualifiers))
 
 
-def load_cells(existing: DataFrame, incoming: DataFrame, range_partitions: int | None = None) -> DataFrame:
-    """Merge a bulk load into a table: ``row_key, family, qualifier, value``.
-
-    Incoming cells are written after every existing one, so they win; keys
-    only in ``existing`` keep their newest version.  One aggregation over the
-    union does both the version pick and the merge.  With
-    ``range_partitions`` the union is range partitioned by row key first;
-    the aggregation keeps that layout, so the result can be written as
-    key-sorted files without another shuffle.
+def load_cells(existing: DataFrame, rows: DataFrame, partitions: int, family: str = FAMILY,
+               columns: Sequence[str] = QUALIFIERS) -> DataFrame:
+    """Merge rows into a table of cells: ``row_key, family, qualifier, value``.
+
+    ``rows`` have a ``row_key`` and become one cell for each of ``columns``.
+    These are written after every existing cell, so they win; other keys keep
+    their newest version.  Rows and existing cells are placed by ranges of
+    their row key while a row is still one row.  All later steps keep that
+    layout, so the result can be written as key-sorted files.
     """
-    old = existing.select(*CELL_KEY, "value", F.lit(0).alias("_batch"), "ts")
-    new = incoming.select(*CELL_KEY, "value", F.lit(1).alias("_batch"),
-                          F.lit(None).cast("timestamp").alias("ts"))
-    both = old.unionByName(new)
-    if range_partitions:
-        both = both.repartitionByRange(range_partitions, "row_key")
-    return both.groupBy(*CELL_KEY).agg(
-        F.max_by("value", F.struct("_batch", "ts")).alias("value"))
+    cell = "array<struct<family: string, qualifier: string, value: string, batch: int, ts: timestamp>>"
+    as_cell = lambda family, qualifier, value, batch, ts: F.struct(
+        family.alias("family"), qualifier.alias("qualifier"), value.alias("value"), F.lit(batch).alias("batch"), ts.alias("ts"))
+    never = F.lit(None).cast("timestamp")
+    old = existing.select("row_key", F.array(as_cell(*[F.col(c) for c in CELL_KEY[1:]], F.col("value"), 0, F.col("ts"))).cast(cell).alias("cells"))
+    new = rows.select("row_key", F.array(*[as_cell(F.lit(family), F.lit(c), F.col(c), 1, never) for c in columns]).cast(cell).alias("cells"))
+    placed = old.unionByName(new).repartitionByRange(partitions, "row_key")
+    return placed.select("row_key", F.inline("cells")).groupBy(*CELL_KEY).agg(
+        F.max_by("value", F.struct("batch", "ts")).alias("value"))
 
 
 def put_rows(rows: DataFrame, key_columns: Sequence[str] = ("uid", "buy_time"),
@@ -147,11 +148,22 @@ class CellTable:
         """Folder of the current version."""
         return self.log.location()
 
-    def replace(self, cells: DataFrame, partitioned: bool = False, presorted: bool = False) -> DataFrame:
-        """Write ``cells`` as the table's next version and return it."""
+    def replace(self, cells: DataFrame, partitioned: bool = False, presorted: bool = False,
+                unusable: DataFrame | None = None) -> DataFrame:
+        """Write ``cells`` as the table's next version and return it.
+
+        ``unusable`` input of this version is kept in a folder of its own,
+        which counts only once the version does.
+        """
         latest = self.log.latest()
         version = 0 if latest is None else latest[0] + 1
         folder = self.log.new_folder(version)
+        if unusable is not None:
+            unusable.write.mode("errorifexists").parquet(f"{self.log.path}/_quarantine/{folder}")
         write_sorted_cells(cells, f"{self.log.path}/{folder}", partitioned=partitioned, presorted=presorted)
         self.log.commit(version, folder)
         return self.current()
+
+    def quarantined(self) -> DataFrame:
+        """The unusable input of the current version."""
+        return self.spark.read.parquet(f"{self.log.path}/_quarantine/{self.log.latest()[1]}")

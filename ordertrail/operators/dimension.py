@@ -20,7 +20,8 @@ def one_age_per_user(dim: DataFrame) -> DataFrame:
 _SPREAD = 16
 
 
-def attach_age(amounts: DataFrame, dim: DataFrame, only_needed: bool = False, spread_by: str | None = None) -> DataFrame:
+def attach_age(amounts: DataFrame, dim: DataFrame, only_needed: bool = False, spread_by: str | None = None,
+               broadcast_rows: int = 0) -> DataFrame:
     """Add the buyer's ``age`` to rows keyed by ``uid``.
 
     With ``amounts`` already aggregated per uid, both sides of the join come
@@ -30,13 +31,19 @@ def attach_age(amounts: DataFrame, dim: DataFrame, only_needed: bool = False, sp
     users.  With single orders as ``amounts``, ``spread_by`` names a column by
     which the rows of one buyer are dealt over several tasks; rows without a
     buyer, which find no age, are spread over all.
+
+    With ``broadcast_rows``, a dimension of at most that many rows is counted
+    and sent to every task, and ``amounts`` stay where they are.  A larger one
+    is joined as above; the result is the same.
     """
     if only_needed:
         uids = amounts.select("uid").where(F.col("uid").isNotNull()).distinct()
         dim = dim.join(uids, "uid", "left_semi")
     ages = one_age_per_user(dim)
     keys = ["uid"]
-    if spread_by:
+    if broadcast_rows and dim.limit(broadcast_rows + 1).count() <= broadcast_rows:
+        ages = F.broadcast(ages)
+    elif spread_by:
         keys.append("_part")
         ages = ages.withColumn("_part", F.explode(F.lit(list(range(_SPREAD)))))
         drawn = F.xxhash64(spread_by)

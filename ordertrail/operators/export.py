@@ -88,8 +88,3 @@ def to_cells(rows: DataFrame, key: str = "row_key", family: str = FAMILY,
     if binary:
         out = out.select(*[F.encode(c, "UTF-8").alias(c) for c in out.columns])
     return out
-
-
-def preview(indexed: DataFrame, n: int = 10, idx: str = "idx") -> DataFrame:
-    """The rows numbered ``0..n-1``, independent of partitioning."""
-    return indexed.where(F.col(idx) < n)

@@ -33,29 +33,12 @@ def lookup_by_key(df: DataFrame, column: str, key: str) -> DataFrame:
     return df.where(F.col(column) == F.lit(key))
 
 
-def metric_rows(df: DataFrame, prefix: str, key: str, value: str) -> DataFrame:
-    """Rows of the counter table: ``result_key = prefix+key``, ``result_value`` as text."""
-    return df.select(
-        F.concat(F.lit(prefix + "+"), F.col(key).cast("string")).alias("result_key"),
-        plain_decimal(F.col(value).cast(DECIMAL_SUM)).alias("result_value"))
-
-
 def opening_balances(store: DataFrame) -> DataFrame:
     """``result_key, total``: one row per stored key, its greatest numeric value (0 if none)."""
     return store.groupBy("result_key").agg(
         F.coalesce(F.max(parse_decimal("result_value")), F.lit(0)).cast(DECIMAL_SUM).alias("total"))
 
 
-def add_to_balances(balances: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add a per-key delta to stored totals; new keys start at the delta, others keep theirs.
-
-    Both inputs are ``result_key, total``.
-    """
-    return balances.join(delta.withColumnRenamed("total", "_d"), "result_key", "full").select(
-        "result_key",
-        (F.coalesce("total", F.lit(0)) + F.coalesce("_d", F.lit(0))).cast(DECIMAL_SUM).alias("total"))
-
-
 def render_counters(totals: DataFrame) -> DataFrame:
     """``result_key, result_value`` with values as plain number text."""
     return totals.select("result_key", plain_decimal("total").alias("result_value"))

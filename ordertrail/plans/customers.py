@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertrail.functions import DECIMAL_SUM, yyyy_mm_dd
+from ordertrail.functions import DECIMAL_SUM, parse_integer, yyyy_mm_dd
 from ordertrail.operators.export import global_index
 from ordertrail.operators.metrics import net_amounts
 from ordertrail.plans.files import clicks, orders
@@ -62,6 +64,26 @@ def buyer_category_recommendations(spark: SparkSession, root: str, n: int = 5) -
     return buyers.join(offers, "has").select("uid", "rank", "cate_id", "score")
 
 
+def category_baskets(spark: SparkSession, root: str, min_share: float = 0.005, min_buyers: int = 5) -> DataFrame:
+    """Sets of three or more categories that at least ``min_share`` of all buyers have in common.
+
+    Frequent sets grow along trees of common prefixes, which are shared out
+    over the tasks by category, so no candidate set is counted that no buyer has.
+    """
+    shared_dir(spark)
+    bought = orders(spark, root).where("uid != '' and cate_id != ''").select("uid", "cate_id").distinct()
+    baskets = bought.groupBy("uid").agg(F.collect_list("cate_id").alias("items")).select("items").checkpoint()
+    found = FPGrowth(itemsCol="items", minSupport=support(baskets.count(), min_share, min_buyers)).fit(baskets).freqItemsets
+    return found.where(F.size("items") >= 3).select(
+        F.array_join(F.array_sort("items"), ",").alias("categories"), F.size("items").alias("size"), F.col("freq").alias("buyers"))
+
+
+def support(everyone: int, share: float, least: int) -> float:
+    """The share that exactly the sets held by ``share`` of ``everyone``, and by ``least``, reach."""
+    needed = max(least, math.ceil(round(share * everyone, 6)), 1)
+    return min((needed - 0.5) / max(everyone, 1), 1.0) if needed <= everyone else 1.0
+
+
 _HABITS = ["order_rate", "click_rate", "recent_orders", "recent_clicks"]
 
 
@@ -100,3 +122,29 @@ def next_month_buyers(spark: SparkSession, root: str, cutoff: dt.date = dt.date(
     examples = _habits(events, first, before).join(buyers, "uid", "left").fillna(0.0, ["label"])
     model = LogisticRegression(featuresCol="habits", regParam=1e-4).fit(examples)
     return model.transform(known).select("uid", vector_to_array("probability")[1].alias("probability"))
+
+
+def category_demand_forecast(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2016, 11, 1)) -> DataFrame:
+    """Units of each category that will be ordered in the month that starts at ``cutoff``.
+
+    The forecast weighs the last month against the mean of the months before
+    it.  The weight is the one that would have forecast the last month best,
+    over all categories; without an earlier month to try it on, the last
+    month is the forecast.  Nothing dated from ``cutoff`` on is read.
+    """
+    shared_dir(spark)
+    dated = orders(spark, root).select("cate_id", yyyy_mm_dd("buy_time").alias("day"), parse_integer("qty").alias("units"))
+    ago = F.floor(F.months_between(F.lit(cutoff), F.trunc("day", "month"))).cast("int")
+    monthly = (dated.where((F.col("day") < cutoff) & (F.col("units") > 0) & (F.col("cate_id") != ""))
+               .groupBy("cate_id", ago.alias("ago")).agg(F.sum("units").cast("double").alias("units")).checkpoint())
+    oldest = monthly.agg(F.max("ago")).first()[0] or 1
+    month = lambda n: F.sum(F.when(F.col("ago") == n, F.col("units")).otherwise(0.0))
+    past = lambda n: F.sum(F.when(F.col("ago") > n, F.col("units")).otherwise(0.0)) / max(oldest - n, 1)
+    per_category = monthly.groupBy("cate_id").agg(month(1).alias("last"), past(1).alias("before"), month(2).alias("last_then"), past(2).alias("before_then"))
+    mixed = lambda weight, last, before: weight * F.col(last) + (1 - weight) * F.col(before)
+    weight = 1.0
+    if oldest >= 3:
+        weights = [i / 10 for i in range(11)]
+        missed = per_category.agg(*[F.sum(F.abs(mixed(w, "last_then", "before_then") - F.col("last"))) for w in weights]).first()
+        weight = min(zip(missed, weights, strict=True))[1]
+    return per_category.select("cate_id", mixed(weight, "last", "before").alias("units"))

@@ -82,17 +82,14 @@ def user_order_export(spark: SparkSession, root: str, path: str | None = None) -
 
     The cells are written as key-sorted files with disjoint key ranges into
     a new version folder of the table, which then becomes current; no file
-    is ever overwritten.  Lines with too few fields are kept beside it in
-    ``_quarantine``.  Returns the table as now loaded.
+    is ever overwritten.  Lines with too few fields are kept with the version
+    (``CellTable.quarantined``), so a failed export leaves none behind.
+    Returns the table as now loaded.
     """
-    target = path or run_dir(spark, "user_order_export")
-    table = CellTable(spark, target)
-    for source in ("user", "order"):
-        columns, header = LAYOUTS[source]
-        short = split_by_quality(read_lines(spark, root, f"{source}_lines"), columns, header)[1]
-        (short.select(F.lit(source).alias("source"), "*", F.current_timestamp().alias("exported_at"))
-         .write.mode("append").parquet(f"{target}/_quarantine"))
-    return table.replace(export_cells(spark, root), partitioned=True, presorted=True)
+    table = CellTable(spark, path or run_dir(spark, "user_order_export"))
+    short = [split_by_quality(read_lines(spark, root, f"{source}_lines"), *LAYOUTS[source])[1].select(F.lit(source).alias("source"), "*")
+             for source in ("user", "order")]
+    return table.replace(export_cells(spark, root), partitioned=True, presorted=True, unusable=short[0].unionByName(short[1]))
 
 
 def cells_by_key_range(spark: SparkSession, root: str,
@@ -100,7 +97,7 @@ def cells_by_key_range(spark: SparkSession, root: str,
     """Export cells assigned to the target table's key ranges, written one folder per range."""
     target = path or run_dir(spark, "cells_by_key_range")
     numbered = number_user_orders(user_order_join(spark, root))
-    write_sorted_cells(to_cells(numbered), target, splits=splits)
+    write_sorted_cells(to_cells(_key_sorted_rows(numbered)), target, splits=splits, partitioned=True)
     return spark.read.parquet(target).select(
         "row_key", "family", "qualifier", "value", F.col("region").cast("int"))
 
@@ -109,7 +106,7 @@ def user_order_cell_load(spark: SparkSession, root: str, path: str | None = None
     """Bulk-load a fresh export into the existing table; the merge is written as a new version."""
     table = CellTable(spark, path or run_dir(spark, "user_order_cell_load"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    merged = load_cells(read_cells(spark, root), export_cells(spark, root), range_partitions=partitions)
+    merged = load_cells(read_cells(spark, root), number_user_orders(user_order_join(spark, root)), partitions)
     return table.replace(merged, partitioned=True)
 
 

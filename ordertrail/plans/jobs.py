@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertrail.plans import customers, export, files, reports, streams, topics
+from ordertrail.plans import customers, export, files, reports, streams, topics, visits
 
-_MODULES = (files, export, topics, reports, customers, streams)
+_MODULES = (files, export, topics, reports, customers, visits, streams)
 
 
 def job(name: str) -> Callable[[SparkSession, str], DataFrame]:

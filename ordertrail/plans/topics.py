@@ -22,6 +22,8 @@ RECORD = ["topic", "partition", "offset"]
 # Offsets are grouped in blocks of this size when a job walks a partition in
 # offset order, so one message-log partition is spread over many tasks.
 OFFSET_BLOCK = 1 << 20
+# A user dimension up to this size (about 50 bytes a row) is sent to every task.
+BROADCAST_USERS = 500_000
 
 
 def click_records(spark: SparkSession, root: str, columns=None) -> DataFrame:
@@ -58,7 +60,7 @@ def user_age_lookup(spark: SparkSession, root: str) -> DataFrame:
 def order_ages(spark: SparkSession, root: str) -> DataFrame:
     """Each order record's net amount with the buyer's age."""
     return attach_age(order_amounts_from_messages(spark, root), read_user_dim(spark, root),
-                      spread_by="offset").select("partition", "offset", "uid", "amount", "age")
+                      spread_by="offset", broadcast_rows=BROADCAST_USERS).select("partition", "offset", "uid", "amount", "age")
 
 
 def age_spend_restated(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Physical plans: no Python in the hot path, filters and columns pushed to the scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordertrail.operators.cells import load_cells
+from ordertrail.operators.dimension import attach_age
 from ordertrail.plans import export, files, reports, topics
+from ordertrail.sources import read_cells
 
 BATCH_JOBS = [
     files.net_spend_per_age, files.page_click_counts, files.bad_text_lines, files.daily_net_spend,
@@ -66,3 +70,20 @@ def test_only_reduced_rows_meet_in_one_partition(spark, sf001, job):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     for below in _single_partition_inputs(plan):
         assert below.startswith(REDUCED), below
+
+
+def test_cells_are_not_shuffled_once_rows_are_expanded(spark, sf001):
+    rows = export.user_order_join(spark, sf001).withColumn("row_key", F.concat_ws("-", "uid", "buy_time"))
+    plan = _plan(load_cells(read_cells(spark, sf001), rows, 4))
+    assert "Generate inline" in plan
+    assert "Exchange" not in plan[:plan.index("Generate inline")]
+
+
+def test_a_large_dimension_gives_the_same_ages(spark):
+    amounts = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4), ("z", 5)], "uid string, offset int")
+    dim = spark.createDataFrame([("a", 30), ("a", 20), ("b", None), (None, 7)], "uid string, age int")
+    ages = {limit: attach_age(amounts, dim, spread_by="offset", broadcast_rows=limit) for limit in (0, 3, 4)}
+    found = {limit: sorted((r.offset, r.uid, r.age) for r in df.collect()) for limit, df in ages.items()}
+    assert found[0] == found[3] == found[4] == [(1, "a", 20), (2, "a", 20), (3, "b", 0), (4, None, 0), (5, "z", 0)]
+    hinted = {limit: "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString() for limit, df in ages.items()}
+    assert hinted == {0: False, 3: False, 4: True}
