@@ -88,8 +88,8 @@ def quantised(vector: Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")))
 
 
-def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 16384,
-                           block_rows: int = 4096) -> DataFrame:
+def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 32768,
+                           block_rows: int = 16384) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every query, its own id left out.
 
     Both inputs have ``vec_id`` and ``vector`` (an array of whole numbers as
@@ -101,19 +101,18 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, s
     fewer than ``k`` rows a query only if there are no more vectors of its length.
 
     Shards and query blocks grow in number, never in size.  Each pair of them
-    is one small search, and only ``k`` rows a query leave it.
+    is one small search, and only ``k`` rows a query leave it.  First every
+    query meets one shard, for which the vectors move once; then it meets the
+    others with the score to beat, for which they move once a block.
     """
     spark = vectors.sparkSession
     tidy = lambda df: (df.select(F.col("vec_id").cast("long"), "vector").where("vec_id is not null and size(vector) > 0")
                        .groupBy("vec_id").agg(F.max("vector").alias("vector")).withColumn("dims", F.size("vector")))
-    shards, blocks = -(-vectors.count() // shard_rows) or 1, -(-queries.count() // block_rows) or 1
-    home = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(shards)).cast("int")
-    stored = tidy(vectors).select(
-        "vec_id", "vector", "dims", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    asking = tidy(queries).select(
-        "vec_id", "vector", "dims", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), home.alias("home"),
-        F.lit(float("-inf")).alias("floor"))
+    asked = queries.count()
+    shards = -(-vectors.count() // shard_rows) or 1
+    at = lambda seed, n: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(n)).cast("int")
+    stored = tidy(vectors).withColumn("shard", at(0, shards))
+    asking = tidy(queries).select("vec_id", "vector", "dims", at(1, shards).alias("home"), F.lit(float("-inf")).alias("floor"))
 
     def search(held: pa.Table, block: pa.Table) -> pa.Table:
         matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(t), -1)
@@ -126,11 +125,14 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, s
         columns = list(zip(*out, strict=True)) or [[], [], []]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-    def searched(by_query: DataFrame) -> DataFrame:
-        return (stored.groupBy("shard", "block", "dims").cogroup(by_query.groupBy("shard", "block", "dims"))
+    def searched(by_query: DataFrame, each: int) -> DataFrame:
+        """Results of queries in the shards they are sent to, where about ``each`` of them meet."""
+        blocks = -(-each // block_rows) or 1
+        held = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).groupBy("shard", "block", "dims")
+        return (held.cogroup(by_query.withColumn("block", at(2, blocks)).groupBy("shard", "block", "dims"))
                 .applyInArrow(search, "query_id long, vec_id long, score long"))
 
-    first = searched(asking.withColumn("shard", F.col("home")))
+    first = searched(asking.withColumn("shard", F.col("home")), asked // shards)
     if shards > 1:
         first = written(first, "first-shards")
         kth = first.groupBy("query_id").agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n")).where(F.col("n") == k)
@@ -138,7 +140,7 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, s
                      .withColumn("floor", F.coalesce(F.col("kth").cast("double"), "floor"))
                      .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
                      .where("shard != home").select(*asking.columns, "shard"))
-        first = first.unionByName(searched(elsewhere))
+        first = first.unionByName(searched(elsewhere, asked))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

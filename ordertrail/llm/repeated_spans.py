@@ -6,8 +6,10 @@ edges overlap in all but one word, so listing each with its coordinates would
 be many times the text.  Instead the non-branching stretches are kept
 together: consecutive edges with the same *anchor* (the smallest hash of the
 short word runs inside them) form one row, with the edges' fingerprints as an
-array.  Equal edges have equal anchors, so rows meet by anchor; most anchors
-occur once and go at that point.  Repeated edges are then joined to paths by
+array.  Equal edges have equal anchors, so anchors are counted first, and the
+rows of those that occur once, which are most, go at that point.  The edges
+left are compared one by one, so a phrase that very many documents hold is
+spread by what stands around it.  Repeated edges are then joined to paths by
 their source coordinates, and the words under those paths are cut.
 """
 
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordertrail.llm.shared import written
 from ordertrail.llm.words import byte_slices, mixed, window_hashes, word_hashes
 
 _ANCHOR = 8
@@ -133,9 +136,14 @@ def cut_repeated_spans(docs: DataFrame, length: int = 35) -> DataFrame:
             if found is not None:
                 yield found
 
-    by_anchor = Window.partitionBy("anchor")
-    met = (keyed.mapInArrow(paths, _PATHS).withColumn("n", F.count(F.lit(1)).over(by_anchor))
-           .where("n > 1 or repeated != 0"))
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in paths(batches):
+            yield batch.select(["anchor", "repeated"])
+
+    common = (keyed.mapInArrow(anchors, "anchor long, repeated long").where("repeated = 0").groupBy("anchor")
+              .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("anchor").alias("_anchor")))
+    met = (keyed.mapInArrow(paths, _PATHS).join(written(common, "common-anchors"), F.col("anchor") == F.col("_anchor"), "left")
+           .where("_anchor is not null or repeated != 0"))
     edges = met.select("anchor", "doc_id", "row", "start", "repeated",
                        F.posexplode_outer(F.arrays_zip("low", "high")).alias("offset", "edge"))
     by_edge = Window.partitionBy("anchor", "edge.low", "edge.high")

@@ -223,7 +223,9 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
                  pa.array(np.arange(new.sum() + len(other)) >= new.sum())], names=["key", "set_id", "linked"])
 
     met = texts.mapInArrow(keys, "key long, set_id long, linked boolean")
-    lowest = F.min(F.when(~F.col("linked"), F.col("set_id"))).over(Window.partitionBy("key", "linked"))
+    # Rows linked already need no partner, so they are spread by their own set.
+    meets = F.when(F.col("linked"), F.col("set_id")).otherwise(F.col("key"))
+    lowest = F.min(F.when(~F.col("linked"), F.col("set_id"))).over(Window.partitionBy(meets, "linked"))
     close = (met.withColumn("other", F.when(F.col("linked"), F.col("key")).otherwise(lowest))
              .where("other != set_id").select(F.col("set_id").alias("a"), F.col("other").alias("b")))
     clusters = written(connected_components(close), "clusters")

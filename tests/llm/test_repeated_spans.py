@@ -46,5 +46,14 @@ def test_matches_counting_all_runs(spark, length):
     assert sorted([(r.doc_id, r.text, r.n_words, r.n_removed) for r in got.collect()], key=repr) == _expected(docs, length)
 
 
+def test_a_phrase_in_every_document_is_spread_over_tasks(spark):
+    phrase = " ".join(words(8, 5))
+    docs = [(i, " ".join([*words(40, i, 10**6), phrase, *words(40, 5000 + i, 10**6)])) for i in range(400)]
+    result = cut_repeated_spans(spark.createDataFrame(rows(docs), DOCS).repartition(8))
+    windows = [line for line in result._jdf.queryExecution().analyzed().toString().splitlines() if "Window [" in line]
+    assert windows and all("edge" in line for line in windows)
+    assert result.where("n_removed > 0").count() == 0
+
+
 def test_empty_table(spark):
     assert cut_repeated_spans(spark.createDataFrame([], DOCS)).count() == 0
