@@ -50,8 +50,9 @@ def test_a_phrase_in_every_document_is_spread_over_tasks(spark):
     phrase = " ".join(words(8, 5))
     docs = [(i, " ".join([*words(40, i, 10**6), phrase, *words(40, 5000 + i, 10**6)])) for i in range(400)]
     result = cut_repeated_spans(spark.createDataFrame(rows(docs), DOCS).repartition(8))
-    windows = [line for line in result._jdf.queryExecution().analyzed().toString().splitlines() if "Window [" in line]
-    assert windows and all("edge" in line for line in windows)
+    # Rows are compared by anchor and edge, never by their anchor alone.
+    partitions = re.findall(r"windowspecdefinition\(([^)]*)", result._jdf.queryExecution().analyzed().toString())
+    assert [p.count("#") for p in partitions] == [3]
     assert result.where("n_removed > 0").count() == 0
 
 
