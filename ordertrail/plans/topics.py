@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions import DECIMAL_SUM, parse_decimal
 from ordertrail.operators.dimension import attach_age, one_age_per_user
+from ordertrail.operators.journeys import removal_effects
 from ordertrail.operators.messages import (
     click_pages,
     click_problems,
@@ -16,6 +17,7 @@ from ordertrail.operators.messages import (
 )
 from ordertrail.operators.metrics import clicks_per_page, counter_table_view as view_counters
 from ordertrail.operators.ordering import carry_forward, previous_in_order
+from ordertrail.session import shared_dir
 from ordertrail.sources import distinct_records, read_counter_store, read_table, read_topic, read_user_dim
 
 RECORD = ["topic", "partition", "offset"]
@@ -92,6 +94,21 @@ def age_spend_restated(spark: SparkSession, root: str) -> DataFrame:
         *[F.sum(c).cast(DECIMAL_SUM).alias(c) for c in ("counted", "restated")])
 
 
+# Order of a user's records; the hour bounds how many of them one task holds.
+_USER_ORDER = ["timestamp", "is_order", "partition", "offset"]
+_HOUR = "floor(unix_micros(timestamp) / 3600000000)"
+
+
+def _user_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Clicks and orders of known users as one table, and the orders without a user."""
+    clicks = click_pages(click_records(spark, root)).select(
+        F.col("key").alias("uid"), "pid", F.lit(None).cast(DECIMAL_SUM).alias("amount"), F.lit(False).alias("is_order"),
+        "timestamp", "partition", "offset")
+    orders = order_amounts(order_records(spark, root)).select(
+        "uid", F.lit(None).cast("string").alias("pid"), "amount", F.lit(True).alias("is_order"), "timestamp", "partition", "offset")
+    return clicks.unionByName(orders).where("uid != ''"), orders.where("uid is null or uid = ''")
+
+
 def page_order_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Net spend credited to the last page each buyer clicked before ordering.
 
@@ -99,20 +116,36 @@ def page_order_attribution(spark: SparkSession, root: str) -> DataFrame:
     is carried to the orders, hour by hour.  Orders without a user have no
     page and skip that step.
     """
-    place = ["timestamp", "is_order", "partition", "offset"]
-    clicks = click_pages(click_records(spark, root)).select(
-        F.col("key").alias("uid"), "pid", F.lit(None).cast(DECIMAL_SUM).alias("amount"), F.lit(False).alias("is_order"),
-        "timestamp", "partition", "offset")
-    orders = order_amounts(order_records(spark, root)).select(
-        "uid", F.lit(None).cast("string").alias("pid"), "amount", F.lit(True).alias("is_order"), "timestamp", "partition", "offset")
-    known = clicks.unionByName(orders).where("uid != ''")
-    hour = F.floor(F.unix_micros("timestamp") / 3_600_000_000)
-    credited = carry_forward(known, ["uid"], place, hour, "pid", "page").where("is_order").select("page", "amount")
-    anonymous = orders.where("uid is null or uid = ''").select(F.col("pid").alias("page"), "amount")
+    known, anonymous = _user_records(spark, root)
+    credited = carry_forward(known, ["uid"], _USER_ORDER, F.expr(_HOUR), "pid", "page").where("is_order").select("page", "amount")
+    anonymous = anonymous.select(F.col("pid").alias("page"), "amount")
     return credited.unionByName(anonymous).groupBy(F.col("page").alias("pid")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").cast(DECIMAL_SUM).alias("amount"))
 
 
+def page_sales_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Sales shared among all pages clicked before an order, by how many sales would be lost without each page.
+
+    A journey is all clicks of a user since their previous order.  The amounts
+    of all orders that end a journey are split in proportion to the pages'
+    ``effect`` (see ``removal_effects``).  Orders without clicks before them
+    and orders without a user share one row with a NULL page.
+    """
+    shared_dir(spark)
+    known, anonymous = _user_records(spark, root)
+    # An order has no page, so the first click after it starts a journey.
+    steps = previous_in_order(known, ["uid"], _USER_ORDER, F.expr(_HOUR), ["pid"]).groupBy("prev_pid", "pid", "is_order").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")).checkpoint()
+    unled = steps.where("is_order and prev_pid is null").select("amount").unionByName(anonymous.select("amount"))
+    moves = steps.where("not is_order or prev_pid is not null").select(F.col("prev_pid").alias("src"), F.col("pid").alias("dst"), "n")
+    effects = removal_effects(moves).checkpoint()
+    sold = steps.where("is_order and prev_pid is not null").agg(F.sum("amount").cast("double")).first()[0] or 0.0
+    shared = effects.agg(F.sum("effect")).first()[0] or 1.0  # without sales there is nothing to share
+    return effects.select("pid", "effect", (F.col("effect") * F.lit(sold / shared)).alias("amount")).unionByName(
+        unled.agg(F.sum("amount").cast("double").alias("amount")).where("amount is not null").select(
+            F.lit(None).cast("string").alias("pid"), F.lit(None).cast("double").alias("effect"), "amount"))
+
+
 def page_click_counts_messages(spark: SparkSession, root: str) -> DataFrame:
     """Clicks per page over the click topic, each record once."""
     return clicks_per_page(click_pages_from_messages(spark, root))
