@@ -32,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def fields(line: Column | str) -> Column:
     """The fields of a line: split at every comma, trailing empty fields dropped."""
-    stripped = F.regexp_replace(_col(line), r",+\z", "")
+    stripped = F.rtrim(_col(line), F.lit(","))
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",", -1))
 

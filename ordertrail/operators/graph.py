@@ -9,7 +9,7 @@ from ordertrail.session import run_dir, shared_dir
 
 
 def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12,
-                max_iterations: int = 400, check_every: int = 10) -> DataFrame:
+                max_iterations: int = 400) -> DataFrame:
     """Stationary distribution of a random surfer: ``pid, score`` summing to 1.
 
     ``edges`` holds ``src, dst, weight``.  With probability ``damping`` the
@@ -17,23 +17,22 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     to a page chosen uniformly; a page without out-edges always jumps.  Pages
     are all ``src`` and ``dst`` values.
 
-    With uniform jumps from both the teleport and the dead ends, the
-    distribution is the normalised solution of ``x = d * P' x + (1 - d) / N``,
-    where ``P'`` keeps only real out-edges, so no global sum is needed per
-    step.  A step joins the edge probabilities (partitioned by source once)
-    with the current vector and aggregates by target page; pages without
-    incoming flow enter the same aggregation as zero rows.  Both sides of the
-    join are partitioned by page already, so a step shuffles only the sums.
-    ``check_every`` steps run as one job; its result is checkpointed, and the
-    L1 change over those steps is measured.  Without convergence in
-    ``max_iterations`` steps an error is raised.
+    A step joins the edge probabilities (partitioned by source once) with the
+    current scores and sums what arrives at each page; whatever the edges did
+    not carry is spread evenly, so scores add up to 1 after every step.  The
+    error then shrinks as fast as the surfer forgets where it started, and by
+    ``1 - damping`` a step at least.  Both sides of the join are partitioned by
+    page already, so a step shuffles only the sums.  Each step is
+    checkpointed.  Once a step changes the scores by less than ``tolerance``
+    in total, they are returned; without that in ``max_iterations`` steps an
+    error is raised.
     """
     shared_dir(edges.sparkSession)
     caller, folder = edges.sparkSession, run_dir(edges.sparkSession, "surfer_rank")
     edges.write.parquet(f"{folder}/edges")
     # Each step is a join against a small vector and a combinable sum, which
     # adaptive re-planning cannot improve but slows down; a session of its own
-    # leaves the caller's setting alone.
+    # keeps that setting away from the caller's other queries.
     spark = caller.newSession()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", caller.conf.get("spark.sql.shuffle.partitions"))
@@ -47,26 +46,21 @@ def surfer_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-1
     n = pages.count()
     if n == 0:
         return caller.createDataFrame([], "pid string, score double")
-    jump = (1.0 - damping) / n
-    x = _iterate(probs, pages, n, jump, damping, tolerance, max_iterations, check_every)
-    total = x.agg(F.sum("x")).first()[0]
-    x.select("pid", (F.col("x") / F.lit(total)).alias("score")).write.parquet(f"{folder}/scores")
+    # ``arrived`` is what the edges carried to a page; a score is the damped part of it and an even share of the rest.
+    state = pages.select("pid", F.lit(1.0 / n).alias("arrived"))
+    spread = (1.0 - damping) / n
+    for _ in range(max_iterations):
+        x = state.select(F.col("pid").alias("src"), (F.lit(damping) * F.col("arrived") + F.lit(spread)).alias("x"))
+        flow = probs.join(x, "src").select(F.col("dst").alias("pid"), (F.col("p") * F.col("x")).alias("now"), F.lit(0.0).alias("before"))
+        state = (flow.unionByName(state.select("pid", F.lit(0.0).alias("now"), F.col("arrived").alias("before")))
+                 .groupBy("pid").agg(F.sum("now").alias("arrived"), F.sum("before").alias("before")).checkpoint(eager=True))
+        carried, change = state.agg(F.sum("arrived"), F.sum(F.abs(F.col("arrived") - F.col("before")))).first()
+        spread = (1.0 - damping * carried) / n
+        # The even share changes by no more than the arrivals do.
+        if 2 * damping * change < tolerance:
+            break
+    else:
+        raise RuntimeError(f"the ranking has not converged in {max_iterations} steps")
+    scores = state.select("pid", (F.lit(damping) * F.col("arrived") + F.lit(spread)).alias("score"))
+    scores.write.parquet(f"{folder}/scores")
     return caller.read.parquet(f"{folder}/scores")
-
-
-def _iterate(probs: DataFrame, pages: DataFrame, n: int, jump: float, damping: float, tolerance: float,
-             max_iterations: int, check_every: int) -> DataFrame:
-    zeros = pages.select(F.col("pid").alias("dst"), F.lit(0.0).alias("_c"))
-    x = checked = pages.select("pid", F.lit(1.0 / n).alias("x")).checkpoint(eager=True)
-    for step in range(1, max_iterations + 1):
-        flow = probs.join(x.withColumnRenamed("pid", "src"), "src").select("dst", (F.col("p") * F.col("x")).alias("_c"))
-        x = flow.unionByName(zeros).groupBy("dst").agg(
-            (F.lit(jump) + F.lit(damping) * F.sum("_c")).alias("x")).withColumnRenamed("dst", "pid")
-        if step % check_every == 0 or step == max_iterations:
-            x = x.checkpoint(eager=True)
-            change = x.join(checked.withColumnRenamed("x", "_old"), "pid").agg(
-                F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0]
-            checked = x
-            if change is not None and change < tolerance * check_every:
-                return x
-    raise RuntimeError(f"the ranking has not converged in {max_iterations} steps")

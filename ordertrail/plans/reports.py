@@ -182,10 +182,10 @@ def page_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Weighted page-to-page moves: ``src, dst, weight`` over consecutive clicks of a user."""
     c = clicks(spark, root).where(F.col("uid") != "")
     order = ["click_time", "file", "line_no"]
-    # Buckets are a user's clicks within one minute of click-time text (a
-    # prefix keeps the text order), so a burst of one user is spread over
-    # many tasks while the look-back summary holds one row per active minute.
-    prev = previous_in_order(c, ["uid"], order, F.substring("click_time", 1, 16), ["pid"])
+    # Buckets are a user's clicks within one hour of click-time text (a
+    # prefix keeps the text order), so a very active user is spread over
+    # many tasks while the look-back summary holds one row per active hour.
+    prev = previous_in_order(c, ["uid"], order, F.substring("click_time", 1, 13), ["pid"])
     moves = prev.where(F.col("prev_pid").isNotNull() & (F.col("prev_pid") != F.col("pid")))
     return moves.groupBy(F.col("prev_pid").alias("src"), F.col("pid").alias("dst")).agg(
         F.count(F.lit(1)).alias("weight"))
