@@ -313,5 +313,16 @@ def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     # Ids made from texts lie from 2**62 up, so documents with an id of their own go first.
     own = F.coalesce("doc_id", F.shiftrightunsigned(row, 2) + F.lit(1 << 62))
     linked = link_documents(docs.select(own.alias("doc_id"), "text", row.alias("row")), size, percent)
-    chosen = linked.where("doc_id = component_id").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
-    return docs.join(chosen, (own == F.col("_id")) & (row == F.col("_row")), "left_semi").dropDuplicates(["doc_id", "text"])
+    # Most texts stay and are in one row.  Only the others are listed, so the texts need not be shuffled to be told apart.
+    listed = (linked.groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row"))
+              .agg((F.min("component_id") == F.col("_id")).alias("stays"), F.count(F.lit(1)).alias("rows"))
+              .where("not stays or rows > 1"))
+    listed = written(listed, "left-out")
+    is_listed = (own == F.col("_id")) & (row == F.col("_row"))
+    small = listed.count() <= _BROADCAST_SETS
+    kept = docs.join(F.broadcast(listed) if small else listed, is_listed, "left_anti")
+    repeated = listed.where("stays")
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(F.broadcast(repeated) if small else repeated, is_listed, "left_semi")
+    return kept.unionByName(again.dropDuplicates(["doc_id", "text"]))

@@ -110,3 +110,14 @@ def test_further_columns_may_have_any_name(spark):
     text = " ".join(words(40, 1))
     df = spark.createDataFrame([(i, text, "r", "n", 7, 8) for i in (3, 2)], "doc_id long, text string, root string, node string, n long, key int")
     assert sorted(tuple(r) for r in link_documents(df).collect()) == [(i, "r", "n", 7, 8, len(set(zip(text.split(), text.split()[1:], text.split()[2:], strict=False))), 2) for i in (2, 3)]
+
+
+def test_texts_stay_in_place_when_few_are_left_out(spark, monkeypatch):
+    one, two = (" ".join(words(60, seed, 10**6)) for seed in (1, 2))
+    docs = spark.createDataFrame(rows([(1, one), (2, one + " end"), (3, two), (4, None)]), DOCS)
+    left = one_of_each_group(docs)
+    assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    twice = docs.unionByName(docs)
+    monkeypatch.setattr(shingle_join, "_BROADCAST_SETS", 0)  # as in a table with very many copies
+    for found in (left, one_of_each_group(docs), one_of_each_group(twice)):
+        assert sorted(r.doc_id for r in found.collect()) == [1, 3, 4]
