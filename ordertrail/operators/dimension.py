@@ -34,7 +34,8 @@ def attach_age(amounts: DataFrame, dim: DataFrame, only_needed: bool = False, sp
 
     With ``broadcast_rows``, a dimension of at most that many rows is counted
     and sent to every task, and ``amounts`` stay where they are.  A larger one
-    is joined as above; the result is the same.
+    is joined as above; the result is the same.  It is never sent to every
+    task, however small its compressed files are.
     """
     if only_needed:
         uids = amounts.select("uid").where(F.col("uid").isNotNull()).distinct()
@@ -45,7 +46,7 @@ def attach_age(amounts: DataFrame, dim: DataFrame, only_needed: bool = False, sp
         ages = F.broadcast(ages)
     elif spread_by:
         keys.append("_part")
-        ages = ages.withColumn("_part", F.explode(F.lit(list(range(_SPREAD)))))
+        ages = ages.withColumn("_part", F.explode(F.lit(list(range(_SPREAD))))).hint("merge")
         drawn = F.xxhash64(spread_by)
         amounts = amounts.withColumn("_part", F.when(F.col("uid").isNull(), drawn).otherwise(F.pmod(drawn, F.lit(_SPREAD))))
     return amounts.join(ages, keys, "left").withColumn(

@@ -87,3 +87,10 @@ def test_a_large_dimension_gives_the_same_ages(spark):
     assert found[0] == found[3] == found[4] == [(1, "a", 20), (2, "a", 20), (3, "b", 0), (4, None, 0), (5, "z", 0)]
     hinted = {limit: "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString() for limit, df in ages.items()}
     assert hinted == {0: False, 3: False, 4: True}
+
+
+def test_a_large_dimension_is_never_broadcast(spark):
+    amounts = spark.createDataFrame([("a", 1), (None, 2)], "uid string, offset int")
+    dim = spark.createDataFrame([("a", 30), ("b", 40)], "uid string, age int")
+    plan = _plan(attach_age(amounts, dim, spread_by="offset", broadcast_rows=1))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
