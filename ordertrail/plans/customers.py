@@ -18,6 +18,9 @@ from ordertrail.operators.metrics import net_amounts
 from ordertrail.plans.files import clicks, orders
 from ordertrail.session import shared_dir
 
+# Pairs of similar categories up to this number (about 50 bytes each) are sent to every task.
+BROADCAST_PAIRS = 500_000
+
 
 def buyer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend.
@@ -44,7 +47,8 @@ def buyer_category_recommendations(spark: SparkSession, root: str, n: int = 5) -
     Two categories are as similar as their common buyers over the geometric
     mean of their buyer numbers; a category's score is the sum of its
     similarities to all that the buyer has.  Buyers with the same categories
-    get the same offers, which are worked out once for each such set.
+    get the same offers, which are worked out once for each such set, in the
+    task that holds the set.
     """
     shared_dir(spark)
     bought = orders(spark, root).where("uid != '' and cate_id != ''").select("uid", "cate_id").distinct()
@@ -55,13 +59,16 @@ def buyer_category_recommendations(spark: SparkSession, root: str, n: int = 5) -
     common = one.select("a", "n", F.explode("has").alias("b")).where("a != b").groupBy("a", "b").agg(F.sum("n").alias("common"))
     similar = (common.join(popular.withColumnRenamed("buyers", "of_a"), "a")
                .join(popular.select(F.col("a").alias("b"), F.col("buyers").alias("of_b")), "b")
-               .select("a", "b", (F.col("common") / F.sqrt(F.col("of_a").cast("double") * F.col("of_b"))).alias("similarity")))
+               .select("a", "b", (F.col("common") / F.sqrt(F.col("of_a").cast("double") * F.col("of_b"))).alias("similarity"))
+               .checkpoint())
+    similar = F.broadcast(similar) if similar.count() <= BROADCAST_PAIRS else similar
     scores = (one.join(similar, "a").where(~F.array_contains("has", F.col("b")))
               .groupBy("has", F.col("b").alias("cate_id")).agg(F.round(F.sum("similarity"), 9).alias("score")).where("score > 0"))
     rank = F.row_number().over(Window.partitionBy("has").orderBy(F.desc("score"), "cate_id"))
+    best = scores.withColumn("rank", rank).where(F.col("rank") <= n)
     # Read back from a checkpoint, the offers join with buyers in a way that Spark can split for a very common set.
-    offers = scores.withColumn("rank", rank).where(F.col("rank") <= n).checkpoint()
-    return buyers.join(offers, "has").select("uid", "rank", "cate_id", "score")
+    offers = best.groupBy("has").agg(F.collect_list(F.struct("rank", "cate_id", "score")).alias("offers")).checkpoint()
+    return buyers.join(offers, "has").select("uid", F.inline("offers"))
 
 
 def category_baskets(spark: SparkSession, root: str, min_share: float = 0.005, min_buyers: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.operators.cells import load_cells
 from ordertrail.operators.dimension import attach_age
-from ordertrail.plans import export, files, reports, topics
+from ordertrail.plans import customers, export, files, reports, topics
 from ordertrail.sources import read_cells
 
 BATCH_JOBS = [
@@ -94,3 +94,12 @@ def test_a_large_dimension_is_never_broadcast(spark):
     dim = spark.createDataFrame([("a", 30), ("b", 40)], "uid string, age int")
     plan = _plan(attach_age(amounts, dim, spread_by="offset", broadcast_rows=1))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_each_buyer_meets_one_row_of_offers(spark, sf001, monkeypatch):
+    offered = customers.buyer_category_recommendations(spark, sf001)
+    assert "Generate inline" in _plan(offered)
+    monkeypatch.setattr(customers, "BROADCAST_PAIRS", 0)  # as with very many categories
+    joined = customers.buyer_category_recommendations(spark, sf001)
+    assert offered.count() == joined.count() > 0
+    assert offered.exceptAll(joined).isEmpty()
