@@ -8,9 +8,10 @@ layout a bulk loader expects, and are always written to a new location.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.export import EXPORT_ORDER, FAMILY, JOINED_COLUMNS, QUALIFIERS, to_cells
@@ -109,8 +110,9 @@ def write_sorted_cells(cells: DataFrame, path: str, splits: Sequence[str] | None
     Cells are range partitioned on ``row_key`` (all cells of a row stay
     together; ``partitioned`` says the input already is) and sorted within
     each partition (``presorted`` says the partitions already are sorted).  With ``splits`` the files
-    go to one folder per key range (``region=<n>``).  The write fails if
-    ``path`` exists, so a table is never overwritten in place.
+    go to one folder per key range (``region=<n>``); sorted cells are written there as they come, with
+    a file open for each range.  The write fails if ``path`` exists, so a table is never overwritten
+    in place.
     """
     if partitioned:
         ranged = cells
@@ -119,13 +121,26 @@ def write_sorted_cells(cells: DataFrame, path: str, splits: Sequence[str] | None
         ranged = cells.repartitionByRange(int(n), "row_key")
     if splits:
         ranged = assign_regions(ranged, splits)
-        ranged.sortWithinPartitions("region", *CELL_KEY).write.mode("errorifexists") \
-            .partitionBy("region").parquet(path)
+        ordered = ranged if presorted else ranged.sortWithinPartitions("region", *CELL_KEY)
+        with _open_files(cells.sparkSession, len(splits) + 1 if presorted else 0):
+            ordered.write.mode("errorifexists").partitionBy("region").parquet(path)
     else:
         ordered = ranged if presorted else ranged.sortWithinPartitions(*CELL_KEY)
         ordered.write.mode("errorifexists").parquet(path)
 
 
+@contextmanager
+def _open_files(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task write to ``files`` folders at once; with 0, Spark sorts its rows by folder first."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(files))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class CellTable:
     """A wide-column table kept as complete, key-sorted versions below ``path``.
 

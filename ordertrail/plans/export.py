@@ -97,7 +97,7 @@ def cells_by_key_range(spark: SparkSession, root: str,
     """Export cells assigned to the target table's key ranges, written one folder per range."""
     target = path or run_dir(spark, "cells_by_key_range")
     numbered = number_user_orders(user_order_join(spark, root))
-    write_sorted_cells(to_cells(_key_sorted_rows(numbered)), target, splits=splits, partitioned=True)
+    write_sorted_cells(to_cells(_key_sorted_rows(numbered)), target, splits=splits, partitioned=True, presorted=True)
     return spark.read.parquet(target).select(
         "row_key", "family", "qualifier", "value", F.col("region").cast("int"))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordertrail.operators.cells import write_sorted_cells
 from ordertrail.operators.export import global_index
 from ordertrail.operators.ordering import carry_forward, previous_in_order
 from ordertrail.plans import export
@@ -138,3 +139,13 @@ def test_region_files_sorted_and_disjoint(spark, sf001, tmp_path):
     ranges.sort()
     assert len(ranges) > 1
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_sorted_cells_go_to_their_regions_as_they_come(spark, tmp_path):
+    cells = spark.createDataFrame([(k, "cf1", "q", "v") for k in ("3", "1", "9", "4", "2")], "row_key string, family string, qualifier string, value string")
+    path = str(tmp_path / "regions")
+    limit = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    write_sorted_cells(cells.coalesce(1), path, splits=["3"], partitioned=True, presorted=True)
+    keys = [[r.row_key for r in spark.read.parquet(f"{path}/region={n}").collect()] for n in (0, 1)]
+    assert keys == [["1", "2"], ["3", "9", "4"]]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
