@@ -7,7 +7,6 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +19,8 @@ from ordertrail.session import shared_dir
 
 # Pairs of similar categories up to this number (about 50 bytes each) are sent to every task.
 BROADCAST_PAIRS = 500_000
+# The same for sets of categories that many buyers have.
+BROADCAST_SETS = 500_000
 
 
 def buyer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -74,15 +75,39 @@ def buyer_category_recommendations(spark: SparkSession, root: str, n: int = 5) -
 def category_baskets(spark: SparkSession, root: str, min_share: float = 0.005, min_buyers: int = 5) -> DataFrame:
     """Sets of three or more categories that at least ``min_share`` of all buyers have in common.
 
-    Frequent sets grow along trees of common prefixes, which are shared out
-    over the tasks by category, so no candidate set is counted that no buyer has.
+    Only categories that so many buyers have can be in such a set.  Baskets
+    are reduced to them and equal ones are counted together.
     """
     shared_dir(spark)
-    bought = orders(spark, root).where("uid != '' and cate_id != ''").select("uid", "cate_id").distinct()
-    baskets = bought.groupBy("uid").agg(F.collect_list("cate_id").alias("items")).select("items").checkpoint()
-    found = FPGrowth(itemsCol="items", minSupport=support(baskets.count(), min_share, min_buyers)).fit(baskets).freqItemsets
-    return found.where(F.size("items") >= 3).select(
-        F.array_join(F.array_sort("items"), ",").alias("categories"), F.size("items").alias("size"), F.col("freq").alias("buyers"))
+    bought = orders(spark, root).where("uid != '' and cate_id != ''").select("uid", "cate_id").distinct().checkpoint()
+    needed = max(min_buyers, math.ceil(round(min_share * bought.select("uid").distinct().count(), 6)), 1)
+    common = bought.groupBy("cate_id").count().where(F.col("count") >= needed).select("cate_id")
+    baskets = (bought.join(common, "cate_id").groupBy("uid").agg(F.array_sort(F.collect_list("cate_id")).alias("items"))
+               .groupBy("items").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    return frequent_sets(baskets, needed).where(F.size("items") >= 3).select(
+        F.array_join("items", ",").alias("categories"), F.size("items").alias("size"), F.col("freq").alias("buyers"))
+
+
+def frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """``items, freq``: every set of items that at least ``needed`` baskets contain.
+
+    ``baskets`` hold sorted, distinct ``items`` and how often they occur, ``n``.
+    Sets grow by one item a step.  A step extends the frequent sets in each
+    basket by the items after them and sums up what it finds, so tasks hold
+    counts and no baskets, and only counts are shuffled.
+    """
+    held = baskets.select(F.array().cast("array<string>").alias("items"), F.col("items").alias("rest"), "n")
+    found = None
+    while True:
+        grown = held.select("items", "rest", "n", F.posexplode("rest").alias("at", "item")).select(
+            F.concat("items", F.array("item")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "n")
+        frequent = grown.groupBy("items").agg(F.sum("n").alias("freq")).where(F.col("freq") >= needed).checkpoint()
+        found = frequent if found is None else found.unionByName(frequent)
+        sets = frequent.count()
+        if not sets:
+            return found
+        known = frequent.select("items")
+        held = grown.where(F.size("rest") > 0).join(F.broadcast(known) if sets <= BROADCAST_SETS else known, "items")
 
 
 def support(everyone: int, share: float, least: int) -> float:

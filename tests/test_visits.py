@@ -57,6 +57,14 @@ def test_baskets_equal_counting_every_subset(spark):
         assert all(r["size"] == r.categories.count(",") + 1 for r in got)
 
 
+def test_baskets_need_enough_buyers_whatever_their_share(spark, monkeypatch):
+    lines = [f"u{u},2016-08-01,1,1,{c},0" for u in range(4) for c in "dbac"[u == 3:]]
+    folder = write_tables(spark, order_lines=lines_table("o.csv", [ORDERS, *lines]))
+    monkeypatch.setattr(customers, "BROADCAST_SETS", 0)  # as with very many sets
+    found = [{r.categories: r.buyers for r in customers.category_baskets(spark, folder, 0.5, least).collect()} for least in (3, 4, 5)]
+    assert found == [{"a,b,c": 4, "a,b,d": 3, "a,c,d": 3, "b,c,d": 3, "a,b,c,d": 3}, {"a,b,c": 4}, {}]
+
+
 def test_visitors_of_ranges_come_from_stored_days(spark, tmp_path):
     seen = spark.range(60_000).select(F.expr("date_add(date'2016-08-01', int(id % 20))").alias("day"),
                                       F.concat(F.lit("u"), (F.xxhash64("id") % 7000).cast("string")).alias("uid"))
