@@ -103,3 +103,9 @@ def test_each_buyer_meets_one_row_of_offers(spark, sf001, monkeypatch):
     joined = customers.buyer_category_recommendations(spark, sf001)
     assert offered.count() == joined.count() > 0
     assert offered.exceptAll(joined).isEmpty()
+
+
+def test_spend_quantiles_never_broadcast_a_large_dimension(spark, sf001, monkeypatch):
+    monkeypatch.setattr(topics, "BROADCAST_USERS", 1)
+    plan = _plan(topics.spend_quantiles_per_age_approx(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
