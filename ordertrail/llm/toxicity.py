@@ -18,7 +18,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,8 @@ from ordertrail.llm.words import byte_slices, text_bytes
 _WIDTHS = (4, 6)
 _BITS = 20
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
+# Bytes of text looked at in one go: features take about 60 times as much memory.
+_SLICE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,23 @@ def text_features(texts: pa.Array, chosen: np.ndarray | None = None) -> tuple[np
     return np.divmod(pairs, len(_WIDTHS) << _BITS)
 
 
+def feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many examples and other texts (``text, example``) hold each feature: ``feature, example, n``."""
+    totals = np.zeros((2, len(_WIDTHS) << _BITS), dtype=np.int32)
+    for batch in byte_slices(batches, "text", _SLICE):
+        doc, feature = text_features(batch.column("text"))
+        example = batch.column("example").to_numpy(zero_copy_only=False)[doc]
+        for flag in (True, False):
+            ids, n = np.unique(feature[example == flag], return_counts=True)
+            totals[int(flag), ids] += n.astype(np.int32)
+    for flag in (True, False):
+        found = np.flatnonzero(totals[int(flag)])
+        for start in range(0, len(found), 1 << 16):
+            ids = found[start:start + (1 << 16)]
+            yield pa.RecordBatch.from_pydict(
+                {"feature": ids, "example": np.full(len(ids), flag), "n": totals[int(flag), ids].astype(np.int64)})
+
+
 def fit_non_negative(examples: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300,
                      rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic model with the smallest non-negative PU risk (Adam, all rows a step)."""
@@ -107,17 +125,9 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, examples: int = 40
     ids = ids.withColumnRenamed("doc_id", "_id")
     sample = written(docs.join(F.broadcast(ids), F.col("doc_id") == F.col("_id")).select("text", "example"), "toxicity-sample")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, "text"):
-            doc, feature = text_features(batch.column("text"))
-            example = batch.column("example").to_numpy(zero_copy_only=False)[doc]
-            for flag in (True, False):
-                ids, n = np.unique(feature[example == flag], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"feature": ids, "example": np.full(len(ids), flag), "n": n})
-
     sizes = {r["example"]: r["count"] for r in sample.groupBy("example").count().collect()}
     share = lambda flag: F.sum(F.when(F.col("example") == flag, F.col("n")).otherwise(0)) / max(sizes.get(flag, 0), 1)
-    rates = (sample.mapInArrow(count, "feature long, example boolean, n long").groupBy("feature")
+    rates = (sample.mapInArrow(feature_counts, "feature long, example boolean, n long").groupBy("feature")
              .agg(share(True).alias("toxic"), share(False).alias("open")))
     ratio = F.col("toxic") / (F.col("open") + 1 / max(sizes.get(False, 0), 1))
     best = (rates.where((F.col("toxic") * sizes.get(True, 0) >= 3) & (ratio > 2))
@@ -129,7 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, examples: int = 40
     flags[chosen] = True
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in byte_slices(batches, "text"):
+        for batch in byte_slices(batches, "text", _SLICE):
             doc, feature = text_features(batch.column("text"), flags)
             stop = np.searchsorted(doc, np.arange(batch.num_rows + 1)).astype(np.int32)
             places = pa.ListArray.from_arrays(stop, pa.array(np.searchsorted(chosen, feature).astype(np.int32)))
@@ -155,19 +165,19 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.features, model.weights, model.bias))
 
-    @F.pandas_udf("double")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features, weights, bias = shared.value
         by_id = np.zeros(len(_WIDTHS) << _BITS)
         by_id[features] = weights
         flags = by_id != 0
         for texts in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+            batch = pa.RecordBatch.from_arrays([texts], names=["text"])
             found = []
-            for part in byte_slices(iter([batch]), "text"):
+            for part in byte_slices(iter([batch]), "text", _SLICE):
                 doc, feature = text_features(part.column("text"), flags)
                 found.append(np.bincount(doc, by_id[feature], minlength=part.num_rows))
             with np.errstate(over="ignore"):
-                yield pd.Series(1 / (1 + np.exp(-np.concatenate([np.empty(0), *found]) - bias)))
+                yield pa.array(1 / (1 + np.exp(-np.concatenate([np.empty(0), *found]) - bias)))
 
     return docs.withColumn("score", judge("text"))

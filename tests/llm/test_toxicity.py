@@ -1,6 +1,9 @@
 """Scores on held-out invented texts, and the corrected risk on plain numbers."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ordertrail.llm import toxicity
@@ -37,3 +40,17 @@ def test_risk_stays_positive_where_examples_are_few():
     rows_ = np.eye(4, dtype=np.float32)
     weights, bias = toxicity.fit_non_negative(rows_[:1], np.repeat(rows_, [1, 3, 3, 3], axis=0), prior=0.1)
     assert weights[0] + bias > 0 > weights[1] + bias
+
+
+def test_counting_features_takes_bounded_memory():
+    texts = [" ".join(words(20_000, i, vocabulary=50_000)) for i in range(40)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "example": [i % 4 == 0 for i in range(40)]})
+    tracemalloc.start()
+    counted = pa.Table.from_batches(toxicity.feature_counts(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    feature = toxicity.text_features(pa.array(texts[:1]))[1][0]
+    held = {flag: sum(feature in toxicity.text_features(pa.array([t]))[1] for i, t in enumerate(texts) if (i % 4 == 0) == flag)
+            for flag in (True, False)}
+    assert {r["example"]: r["n"] for r in counted.to_pylist() if r["feature"] == feature} == {f: n for f, n in held.items() if n}
