@@ -72,3 +72,19 @@ def test_credit_equals_removing_each_page(spark, monkeypatch, block):
     assert {p: e for p, (e, _) in got.items()} == pytest.approx(effects, abs=1e-12)
     assert {p: a for p, (_, a) in got.items()} == pytest.approx({p: led * e / sum(effects.values()) for p, e in effects.items()})
     assert rest + led == sum(what for _, what in records if isinstance(what, int))
+
+
+def test_many_pages_in_long_rounds(spark):
+    """A made-up crawler walks 700 pages in the same round 40 times and one page is loaded again and again."""
+    pages = [str(p) for p in range(700)]
+    walks = [random.Random(5).sample(pages, 700) * 40, ["7"] * 5000 + ["8", None], *([a, b, None] for a, b in zip(pages[::9], pages[4::9]))]
+    steps = Counter((src, dst) for walk in walks for src, dst in zip([None, *walk], walk))
+    kept = lambda: sum(i.memSize() + i.diskSize() for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before = kept()
+    moves = spark.createDataFrame([(*move, n) for move, n in steps.items()], "src string, dst string, n long")
+    got = {r.pid: r.effect for r in journeys.removal_effects(moves).collect()}
+    assert kept() - before < 8 * len(pages) ** 2  # no matrix of pages by pages
+    whole = _chance_of_sale(steps, pages)
+    assert len(got) == len(pages)
+    for page in ["7", "8", *pages[::50]]:
+        assert got[page] == pytest.approx(1 - _chance_of_sale(steps, pages, page) / whole, abs=1e-9)
